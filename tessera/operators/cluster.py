@@ -95,9 +95,16 @@ def kmeans(k: int = 10, max_iter: int = 100, tol: float = 1e-4, seed: int = 42)
     )
 
 
+def distinct_vectors_upto(standardized: DataFrame, k: int) -> int:
+    """How many distinct vectors there are, counting no further than ``k``."""
+    return standardized.select(F.xxhash64("z").alias("h")).distinct().limit(k).count()
+
+
 def fit_kmeans(standardized: DataFrame, k: int = 10, max_iter: int = 100, tol: float = 1e-4, seed: int = 42) -> KMeansModel:
+    """k-means on the ``z`` column; with fewer than ``k`` distinct vectors, one cluster each."""
     features = standardized.select(array_to_vector(F.col("z")).alias("features"))
-    return kmeans(k, max_iter, tol, seed).fit(features)
+    k_eff = max(1, min(k, distinct_vectors_upto(standardized, k)))
+    return kmeans(k_eff, max_iter, tol, seed).fit(features)
 
 
 def assign(model: KMeansModel, standardized: DataFrame) -> DataFrame:
