@@ -8,13 +8,8 @@ one row per partition before any shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Valid ratings are half stars on this closed range.
 MIN_RATING = 0.5
@@ -141,88 +136,25 @@ def first_films(films: DataFrame, n: int = 100) -> DataFrame:
 # Co-rating support
 # ---------------------------------------------------------------------------
 
-_PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("film_a", T.LongType()),
-        T.StructField("film_b", T.LongType()),
-        T.StructField("support", T.LongType()),
-    ]
-)
-
 
-def _flush_pairs(users: np.ndarray, items: np.ndarray, max_pairs: int) -> Iterator[pd.DataFrame]:
-    """Partial pair counts for complete users (rows sorted by user, no repeats).
+def pair_support(interactions: DataFrame) -> DataFrame:
+    """Distinct co-raters per ordered film pair: ``film_a, film_b, support``.
 
-    Users are taken in chunks whose pair count stays under ``max_pairs``; a
-    user with more items than fits is split into item blocks so that memory
-    stays bounded whatever a single user holds.
-    """
-    if len(users) == 0:
-        return
-    starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
-    ends = np.r_[starts[1:], len(users)]
-    degrees = ends - starts
-    block = max(1, int(np.sqrt(max_pairs)))
-
-    def count(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
-        keep = a != b
-        pairs = pd.DataFrame({"film_a": a[keep], "film_b": b[keep]})
-        return pairs.groupby(["film_a", "film_b"], sort=False).size().rename("support").reset_index()
-
-    chunk_a: list[np.ndarray] = []
-    chunk_b: list[np.ndarray] = []
-    pending = 0
-    for s, e, d in zip(starts, ends, degrees):
-        own = items[s:e]
-        if d * d > max_pairs:
-            for i in range(0, d, block):
-                for j in range(0, d, block):
-                    left, right = own[i : i + block], own[j : j + block]
-                    yield count(np.repeat(left, len(right)), np.tile(right, len(left)))
-            continue
-        chunk_a.append(np.repeat(own, d))
-        chunk_b.append(np.tile(own, d))
-        pending += d * d
-        if pending >= max_pairs:
-            yield count(np.concatenate(chunk_a), np.concatenate(chunk_b))
-            chunk_a, chunk_b, pending = [], [], 0
-    if chunk_a:
-        yield count(np.concatenate(chunk_a), np.concatenate(chunk_b))
-
-
-def _partial_pair_support(max_pairs: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: pd.DataFrame | None = None
-        for pdf in batches:
-            if carry is not None and len(carry):
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            users = pdf["user_id"].to_numpy()
-            last = users[-1]
-            done = users != last
-            carry = pdf[~done]
-            head = pdf[done]
-            yield from _flush_pairs(head["user_id"].to_numpy(), head["film_id"].to_numpy(), max_pairs)
-        if carry is not None and len(carry):
-            yield from _flush_pairs(carry["user_id"].to_numpy(), carry["film_id"].to_numpy(), max_pairs)
-
-    return run
-
-
-def pair_support(interactions: DataFrame, max_pairs_per_batch: int = 2_000_000) -> DataFrame:
-    """Distinct co-raters per ordered film pair ``(film_a, film_b, support)``.
-
-    ``interactions`` holds distinct ``(film_id, user_id)``.  Rows are
-    clustered by user and sorted, then each task counts the pairs of every
-    user's films in bounded numpy chunks and emits partial counts per pair;
-    the final ``groupBy`` adds them up.  No per-user pair list is shuffled.
+    ``interactions`` holds distinct ``(film_id, user_id)``.  Both sides of
+    the self-join read one exchange on ``user_id``; inside each task the join
+    streams a user's pairs straight into the partial aggregate of the same
+    code-generated stage, so only per-task partial counts are shuffled, never
+    the per-user pair lists.  The work per user is quadratic in the films it
+    rated, which exact support cannot avoid.
     """
-    by_user = interactions.select("user_id", "film_id").repartition("user_id").sortWithinPartitions(
-        "user_id", "film_id"
-    )
-    partial = by_user.mapInPandas(_partial_pair_support(max_pairs_per_batch), _PAIR_SCHEMA)
-    return partial.groupBy("film_a", "film_b").agg(F.sum("support").alias("support"))
+    n = int(interactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit partition count: the input is small in bytes but explodes
+    # into pairs, so it must not be coalesced into a few tasks.
+    by_user = interactions.select("user_id", "film_id").repartition(n, "user_id")
+    a = by_user.select("user_id", F.col("film_id").alias("film_a"))
+    b = by_user.select("user_id", F.col("film_id").alias("film_b"))
+    pairs = a.join(b, "user_id").where(F.col("film_a") != F.col("film_b"))
+    return pairs.groupBy("film_a", "film_b").agg(F.count(F.lit(1)).alias("support"))
 
 
 def co_raters(interactions: DataFrame, film_ids: DataFrame) -> DataFrame:
@@ -284,3 +216,17 @@ def approx_genre_raters(current: DataFrame, films: DataFrame, rsd: float = 0.01)
         F.explode("genre_list").alias("genre"), "user_id"
     )
     return per_genre.groupBy("genre").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("n_raters_est"))
+
+
+def similar_films(support: DataFrame, k: int = 10) -> DataFrame:
+    """For each film, the ``k`` films sharing the most co-raters (ties: smaller id).
+
+    ``row_number() <= k`` lets Spark keep only k rows per film in each map
+    task before the shuffle, so a film paired with millions of others stays cheap.
+    """
+    w = Window.partitionBy("film_a").orderBy(F.desc("support"), F.asc("film_b"))
+    ranked = support.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select(
+        F.col("film_a").alias("film_id"), F.col("rank").cast("int").alias("rank"),
+        F.col("film_b").alias("similar_film_id"), "support",
+    )

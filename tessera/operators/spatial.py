@@ -219,7 +219,7 @@ def strip_scheme(polygons: DataFrame, strips_per_district: int = 4) -> CellSchem
     return CellScheme("strips", size=max(float(height) / strips_per_district, 1e-9))
 
 
-def tile_scheme(points: DataFrame, n_strips: int = 8, tiles_per_strip: int = 8) -> CellScheme:
+def tile_scheme(points: DataFrame, n_strips: int = 32, tiles_per_strip: int = 32) -> CellScheme:
     """Sort-tile-recursive cuts from approximate quantiles of the locations.
 
     x is cut into ``n_strips`` strips of equal location count, then y within
@@ -291,10 +291,12 @@ def candidate_pairs(
     cells = scheme.district_cells(polygons)
     cx, cy = scheme.point_cell(F.col("x"), F.col("y"))
     keyed = points.withColumn("cx", cx).withColumn("cy", cy)
+    n = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if plan == "broadcast" and _broadcast_ok(polygons, scheme, max_broadcast_edges):
-        joined = keyed.join(F.broadcast(cells), ["cx", "cy"])
+        # Locations are few bytes but each costs an exact test: spread them over
+        # an explicit number of tasks so they are not coalesced into a few.
+        joined = keyed.repartition(n, "x", "y").join(F.broadcast(cells), ["cx", "cy"])
     elif plan == "copartitioned":
-        n = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         joined = keyed.repartition(n, "cx", "cy").join(cells.repartition(n, "cx", "cy"), ["cx", "cy"])
     else:
         joined = keyed.join(cells.hint("shuffle_hash"), ["cx", "cy"])

@@ -175,6 +175,17 @@ def score(model, featurized: DataFrame) -> DataFrame:
     )
 
 
+def roc_auc(scored: DataFrame) -> float | None:
+    """Area under the ROC curve of ``margin`` against ``label`` (null without both classes)."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    classes = scored.agg(F.countDistinct("label").alias("n")).first()["n"]
+    if classes < 2:
+        return None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="margin", labelCol="label", metricName="areaUnderROC")
+    return float(evaluator.evaluate(scored))
+
+
 def keyword_rule(normalized: Column) -> Column:
     """1.0 when the normalized text mentions a currency sign or a URL, else 0.0."""
     hit = normalized.contains("normalizedcurrency") | normalized.contains("normalizedurl")

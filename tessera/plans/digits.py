@@ -49,9 +49,11 @@ def unscaled_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _clustered(spark: SparkSession, tables_dir: str):
+    """Fit k-means on cached standardized vectors; the cache is released after the fit."""
     z, stats = _standardized(spark, tables_dir)
-    z = z.cache()
-    model = C.fit_kmeans(z, seed=SEED)
+    cached = z.cache()
+    model = C.fit_kmeans(cached, seed=SEED)
+    cached.unpersist()
     return z, stats, model
 
 

@@ -82,6 +82,11 @@ def film_pair_support_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.pair_support(distinct_interactions(spark, tables_dir))
 
 
+def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each film's ten strongest co-rated neighbours over the whole catalogue."""
+    return R.similar_films(film_pair_support_all(spark, tables_dir))
+
+
 def user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.user_rating_stats(current(spark, tables_dir), tables.films(spark, tables_dir))
 
@@ -180,6 +185,11 @@ SELECT a.film_id AS film_a, b.film_id AS film_b, count(*) AS support
 FROM inter a JOIN inter b ON a.user_id = b.user_id AND a.film_id <> b.film_id
 GROUP BY 1, 2"""
 
+SIMILAR_FILMS_SQL = f"""WITH support AS ({FILM_PAIR_SUPPORT_ALL_SQL})
+SELECT film_a AS film_id, CAST(rank AS INTEGER) AS rank, film_b AS similar_film_id, support FROM (
+  SELECT *, row_number() OVER (PARTITION BY film_a ORDER BY support DESC, film_b) AS rank FROM support)
+WHERE rank <= 10"""
+
 USER_RATING_STATS_SQL = f"""WITH {CURRENT_RATINGS_CTE}
 SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating,
        min(rated_at) AS first_at, max(rated_at) AS last_at,

@@ -95,8 +95,11 @@ def _featurized(spark: SparkSession, tables_dir: str):
 
 
 def _scores(spark: SparkSession, tables_dir: str, estimator) -> DataFrame:
-    featurized = _featurized(spark, tables_dir).cache()
-    model = estimator.fit(featurized.where("is_train"))
+    """Fit on cached training features, release the cache, score the test rows lazily."""
+    featurized = _featurized(spark, tables_dir)
+    train = featurized.where("is_train").cache()
+    model = estimator.fit(train)
+    train.unpersist()
     return X.score(model, featurized.where(~F.col("is_train")))
 
 
@@ -108,6 +111,22 @@ def svm_spam_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scores(spark, tables_dir, X.linear_svm())
 
 
+def spam_score_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area under the ROC curve of each model's margins on test messages.
+
+    Unlike the area of 0/1 predictions, this ranks test messages by score,
+    so it measures how well each model orders spam above the rest.
+    """
+    featurized = _featurized(spark, tables_dir).cache()
+    train, test = featurized.where("is_train"), featurized.where(~F.col("is_train"))
+    rows = []
+    for name, estimator in (("logistic", X.logistic_regression()), ("svm", X.linear_svm())):
+        scored = X.score(estimator.fit(train), test)
+        rows.append((name, scored.count(), X.roc_auc(scored)))
+    featurized.unpersist()
+    return spark.createDataFrame(rows, "model string, n_scored bigint, auc double")
+
+
 def misclassified_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = logistic_spam_scores(spark, tables_dir)
     wrong = scores.where(F.col("prediction") != F.col("label")).select("msg_id", "prediction")

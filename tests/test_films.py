@@ -47,3 +47,9 @@ def test_current_ratings_quarantine(spark, data_root, scratch):
         "SELECT count(*) FROM film_ratings WHERE rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2)"
     ).fetchall()[0][0]
     assert rejected.count() == total - valid > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_similar_films(spark, data_root, folder):
+    tables_dir = os.path.join(data_root, folder)
+    assert_same(P.similar_films(spark, tables_dir), duck(tables_dir), P.SIMILAR_FILMS_SQL)

@@ -146,3 +146,15 @@ def test_misclassified_count(spark, data_root):
     wrong = {r.msg_id for r in scores if r.prediction != r.label}
     got = P.misclassified_messages(spark, tables_dir).collect()
     assert {r.msg_id for r in got} == wrong
+
+
+def test_spam_score_auc(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    rows = {r.model: r for r in P.spam_score_auc(spark, tables_dir).collect()}
+    scores = P.logistic_spam_scores(spark, tables_dir).collect()
+    pos = [r.margin for r in scores if r.label == 1.0]
+    neg = [r.margin for r in scores if r.label == 0.0]
+    # Brute-force AUC: the share of (spam, non-spam) pairs ranked correctly, ties counting half.
+    wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+    assert abs(rows["logistic"].auc - wins / (len(pos) * len(neg))) < 1e-9
+    assert rows["svm"].auc > 0.5 and rows["logistic"].n_scored == len(scores)
