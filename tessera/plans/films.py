@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators import ratings as R
 from tessera.session import work_path
 from tessera.sources import tables
-from tessera.sources.sinks import write_quarantine
+from tessera.sources.sinks import write_csv, write_quarantine, write_single_csv
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,8 +37,11 @@ def film_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.film_rating_counts(current(spark, tables_dir), tables.films(spark, tables_dir))
 
 
-def most_rated_films(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.most_rated_films(film_rating_counts(spark, tables_dir))
+def most_rated_films(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """The ten most-rated films; their titles are also written as one headerless CSV file."""
+    top = R.most_rated_films(film_rating_counts(spark, tables_dir))
+    write_single_csv(top, out_path or work_path(spark, "reports", "most_rated_films"), order_by=["rank"], columns=["title"])
+    return top
 
 
 def film_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,8 +52,11 @@ def genre_film_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.genre_film_means(current(spark, tables_dir), tables.films(spark, tables_dir))
 
 
-def top_rated_film_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_rated_film_genres(genre_film_means(spark, tables_dir))
+def top_rated_film_genres(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """The ten best (genre, film) means; (title, genre) rows are also written as a CSV folder."""
+    top = R.top_rated_film_genres(genre_film_means(spark, tables_dir))
+    write_csv(top.orderBy("rank").select("title", "genre"), out_path or work_path(spark, "reports", "top_rated_film_genres"))
+    return top
 
 
 def top_rated_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,11 +71,13 @@ def first_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.first_films(tables.films(spark, tables_dir))
 
 
-def film_pair_support(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Co-rater support for ordered pairs of the hundred smallest film ids."""
+def film_pair_support(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Co-rater support for ordered pairs of the hundred smallest film ids, also written as a CSV folder."""
     chosen = R.first_films(tables.films(spark, tables_dir))
     interactions = R.restrict_to_films(distinct_interactions(spark, tables_dir), chosen)
-    return R.pair_support(interactions)
+    support = R.pair_support(interactions)
+    write_csv(support, out_path or work_path(spark, "reports", "film_pair_support"))
+    return support
 
 
 def co_raters(spark: SparkSession, tables_dir: str) -> DataFrame:

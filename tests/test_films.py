@@ -53,3 +53,19 @@ def test_current_ratings_quarantine(spark, data_root, scratch):
 def test_similar_films(spark, data_root, folder):
     tables_dir = os.path.join(data_root, folder)
     assert_same(P.similar_films(spark, tables_dir), duck(tables_dir), P.SIMILAR_FILMS_SQL)
+
+
+def test_report_files(spark, data_root, scratch):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    titles_path = os.path.join(scratch, "titles")
+    top = P.most_rated_films(spark, tables_dir, out_path=titles_path).orderBy("rank").collect()
+    files = [f for f in os.listdir(titles_path) if f.startswith("part-")]
+    assert len(files) == 1
+    assert [r[0] for r in spark.read.csv(titles_path).collect()] == [r.title for r in top]
+    genres_path = os.path.join(scratch, "genres")
+    P.top_rated_film_genres(spark, tables_dir, out_path=genres_path)
+    assert spark.read.csv(genres_path).count() == 10
+    pairs_path = os.path.join(scratch, "pairs")
+    support = P.film_pair_support(spark, tables_dir, out_path=pairs_path)
+    read = spark.read.schema("film_a long, film_b long, support long").csv(pairs_path)
+    assert sorted(read.collect()) == sorted(support.collect())
