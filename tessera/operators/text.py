@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import keyword_only
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,9 +103,10 @@ def hashed_term_counts(with_terms_df: DataFrame, num_features: int = NUM_FEATURE
     buckets agree with ``HashingTF`` because both use MurmurHash3 (seed 42).
     """
     counted = with_terms_df.select("msg_id", _bucket_counts_udf(num_features)(F.col("terms")).alias("bc"))
-    return counted.select("msg_id", F.explode("bc").alias("e")).select(
-        "msg_id", F.col("e.bucket").alias("bucket"), F.col("e.count").alias("count")
-    )
+    # explode_outer: a plain explode makes Spark add a non-empty filter on the
+    # UDF result, which would run the Python UDF a second time.
+    exploded = counted.select("msg_id", F.explode_outer("bc").alias("e")).where(F.col("e").isNotNull())
+    return exploded.select("msg_id", F.col("e.bucket").alias("bucket"), F.col("e.count").alias("count"))
 
 
 def term_idf(train_counts: DataFrame, n_train_rows: int) -> DataFrame:
@@ -232,3 +235,20 @@ def top_spam_terms(train_terms: DataFrame, k: int = 20) -> DataFrame:
     )
     order = [F.desc("n_spam_docs"), F.asc("term")]
     return ranked_top(counts, k, order).select("rank", "term", "n_spam_docs", "n_ham_docs")
+
+
+class TextNormalizer(Transformer, HasInputCol, HasOutputCol):
+    """ML stage that masks e-mails, URLs, currency signs and numbers, then lower-cases.
+
+    It is the same native expression as ``tessera.functions.text.normalize``,
+    so it can sit at the head of a ``Pipeline`` before tokenization.
+    """
+
+    @keyword_only
+    def __init__(self, *, inputCol: str = "body", outputCol: str = "normalized"):
+        super().__init__()
+        self._setDefault(inputCol="body", outputCol="normalized")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getOutputCol(), TF.normalize(F.col(self.getInputCol())))

@@ -40,3 +40,38 @@ def read_numbered_lines(spark: SparkSession, path: str, id_col: str = "line_no",
     schema = T.StructType([T.StructField(text_col, T.StringType()), T.StructField(id_col, T.LongType())])
     rdd = spark.sparkContext.textFile(path).zipWithIndex()
     return spark.createDataFrame(rdd, schema).select(id_col, text_col)
+
+
+def read_message_files(spark: SparkSession, files: dict[str, tuple[float, bool]]) -> DataFrame:
+    """The message files as one corpus: ``file_name, body, label, is_train``, every line kept.
+
+    ``files`` maps each path to its (label, is_train).  The parts are stacked
+    with ``unionByName``, so repeated lines within and across files all stay.
+    """
+    parts = [
+        read_labelled_text(spark, path, label, is_train).withColumn("file_name", F.lit(path.rstrip("/").split("/")[-1]))
+        for path, (label, is_train) in files.items()
+    ]
+    corpus = parts[0]
+    for part in parts[1:]:
+        corpus = corpus.unionByName(part)
+    return corpus.select("file_name", "body", "label", "is_train")
+
+
+def read_points(spark: SparkSession, path: str) -> DataFrame:
+    """``x, y`` doubles from the first two comma fields of each line; unparsable fields give null."""
+    fields = F.split(F.col("value"), ",")
+    return spark.read.text(path).select(
+        F.trim(F.get(fields, 0)).try_cast("double").alias("x"),
+        F.trim(F.get(fields, 1)).try_cast("double").alias("y"),
+    )
+
+
+def read_pixel_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless pixel lines numbered in file order: ``row_no, line``."""
+    return read_numbered_lines(spark, path, id_col="row_no", text_col="line")
+
+
+def read_wkt_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One WKT geometry per line, numbered from 0 in file order: ``line_no, wkt``."""
+    return read_numbered_lines(spark, path, id_col="line_no", text_col="wkt")
