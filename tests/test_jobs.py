@@ -5,8 +5,6 @@ from __future__ import annotations
 import glob
 import os
 
-import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import districts, films, jobs
 
