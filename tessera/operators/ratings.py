@@ -230,3 +230,25 @@ def similar_films(support: DataFrame, k: int = 10) -> DataFrame:
         F.col("film_a").alias("film_id"), F.col("rank").cast("int").alias("rank"),
         F.col("film_b").alias("similar_film_id"), "support",
     )
+
+
+def rater_genre_affinity(current: DataFrame, films: DataFrame) -> DataFrame:
+    """Per (user, genre): count, mean and the mean minus the user's overall mean.
+
+    Ratings are first reduced per (user, film) pair's genres and summed per
+    (user, genre), so a user with thousands of ratings contributes one row per
+    genre to the final join with the user means.
+    """
+    genres = films.select("film_id", F.array_distinct(F.split("genres", r"\|", -1)).alias("genre_list"))
+    per_genre = (
+        current.select("user_id", "film_id", "rating")
+        .join(genres, "film_id")
+        .select("user_id", F.explode("genre_list").alias("genre"), "rating")
+        .groupBy("user_id", "genre")
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    )
+    known = current.join(films.select("film_id"), "film_id", "left_semi")
+    user_mean = known.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
+    return per_genre.join(user_mean, "user_id").select(
+        "user_id", "genre", "n_ratings", "mean_rating", (F.col("mean_rating") - F.col("user_mean")).alias("affinity")
+    )

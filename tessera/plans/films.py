@@ -95,6 +95,11 @@ def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.similar_films(film_pair_support_all(spark, tables_dir))
 
 
+def rater_genre_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more (or less) each user likes each genre than their own average, over catalogued films."""
+    return R.rater_genre_affinity(current(spark, tables_dir), tables.films(spark, tables_dir))
+
+
 def user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.user_rating_stats(current(spark, tables_dir), tables.films(spark, tables_dir))
 
@@ -198,6 +203,15 @@ SELECT film_a AS film_id, CAST(rank AS INTEGER) AS rank, film_b AS similar_film_
   SELECT *, row_number() OVER (PARTITION BY film_a ORDER BY support DESC, film_b) AS rank FROM support)
 WHERE rank <= 10"""
 
+RATER_GENRE_AFFINITY_SQL = f"""WITH {CURRENT_RATINGS_CTE},
+known AS (SELECT c.* FROM current_ratings c JOIN films f USING (film_id)),
+film_genre AS (SELECT DISTINCT film_id, unnest(string_split(genres, '|')) AS genre FROM films),
+per_genre AS (SELECT k.user_id, g.genre, count(*) AS n_ratings, avg(k.rating) AS mean_rating
+              FROM known k JOIN film_genre g USING (film_id) GROUP BY 1, 2),
+user_mean AS (SELECT user_id, avg(rating) AS user_mean FROM known GROUP BY user_id)
+SELECT p.user_id, p.genre, p.n_ratings, p.mean_rating, p.mean_rating - u.user_mean AS affinity
+FROM per_genre p JOIN user_mean u USING (user_id)"""
+
 USER_RATING_STATS_SQL = f"""WITH {CURRENT_RATINGS_CTE}
 SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating,
        min(rated_at) AS first_at, max(rated_at) AS last_at,
@@ -227,4 +241,6 @@ REFERENCE_SQL = {
     "film_pair_support_all": FILM_PAIR_SUPPORT_ALL_SQL,
     "user_rating_stats": USER_RATING_STATS_SQL,
     "monthly_genre_ratings": MONTHLY_GENRE_RATINGS_SQL,
+    "similar_films": SIMILAR_FILMS_SQL,
+    "rater_genre_affinity": RATER_GENRE_AFFINITY_SQL,
 }

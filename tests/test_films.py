@@ -24,6 +24,7 @@ EXACT = [
     "film_pair_support_all",
     "user_rating_stats",
     "monthly_genre_ratings",
+    "rater_genre_affinity",
 ]
 
 

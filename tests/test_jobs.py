@@ -5,7 +5,6 @@ from __future__ import annotations
 import glob
 import os
 
-
 from tessera.plans import districts, films, jobs
 
 
