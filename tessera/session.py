@@ -10,11 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) or None
 
 
 def shared_dir(spark: SparkSession) -> str:

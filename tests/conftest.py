@@ -25,7 +25,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("tessera-tests", cores=4, partitions=8)
-    if not session.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-ckpt-"))
     yield session
     session.stop()
