@@ -137,23 +137,38 @@ def first_films(films: DataFrame, n: int = 100) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def pair_support(interactions: DataFrame) -> DataFrame:
+def pair_support(interactions: DataFrame, films_per_task: int = 10_000) -> DataFrame:
     """Distinct co-raters per ordered film pair: ``film_a, film_b, support``.
 
-    ``interactions`` holds distinct ``(film_id, user_id)``.  Both sides of
-    the self-join read one exchange on ``user_id``; inside each task the join
-    streams a user's pairs straight into the partial aggregate of the same
-    code-generated stage, so only per-task partial counts are shuffled, never
-    the per-user pair lists.  The work per user is quadratic in the films it
-    rated, which exact support cannot avoid.
+    ``interactions`` holds distinct ``(film_id, user_id)``.  The pairs of a
+    user's films come from a self-join on the user; inside each task the join
+    streams them straight into the partial aggregate of the same generated
+    stage, so only per-task partial counts are shuffled, never per-user pair
+    lists.  A user with more than ``films_per_task`` films is split exactly:
+    its ``film_a`` side is spread over ``ceil(films / films_per_task)`` salts
+    and its ``film_b`` side is repeated once per salt, so no single task
+    holds more than ``films_per_task`` x films pairs of one user.  Ordinary
+    users keep one salt and are not repeated.
     """
     n = int(interactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count: the input is small in bytes but explodes
-    # into pairs, so it must not be coalesced into a few tasks.
-    by_user = interactions.select("user_id", "film_id").repartition(n, "user_id")
-    a = by_user.select("user_id", F.col("film_id").alias("film_a"))
-    b = by_user.select("user_id", F.col("film_id").alias("film_b"))
-    pairs = a.join(b, "user_id").where(F.col("film_a") != F.col("film_b"))
+    inter = interactions.select("user_id", "film_id")
+    salts = inter.groupBy("user_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(films_per_task)).cast("int").alias("n_salts")
+    )
+    keyed = inter.join(salts, "user_id")
+    a = keyed.select(
+        "user_id", F.pmod(F.xxhash64("film_id"), F.col("n_salts")).cast("int").alias("salt"),
+        F.col("film_id").alias("film_a"),
+    )
+    b = keyed.select(
+        "user_id", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"),
+        F.col("film_id").alias("film_b"),
+    )
+    # Explicit partition counts on the join keys: the input is small in bytes
+    # but explodes into pairs, so it must not be coalesced into a few tasks.
+    a = a.repartition(n, "user_id", "salt")
+    b = b.repartition(n, "user_id", "salt")
+    pairs = a.join(b, ["user_id", "salt"]).where(F.col("film_a") != F.col("film_b"))
     return pairs.groupBy("film_a", "film_b").agg(F.count(F.lit(1)).alias("support"))
 
 

@@ -70,3 +70,23 @@ def test_report_files(spark, data_root, scratch):
     support = P.film_pair_support(spark, tables_dir, out_path=pairs_path)
     read = spark.read.schema("film_a long, film_b long, support long").csv(pairs_path)
     assert sorted(read.collect()) == sorted(support.collect())
+
+
+def test_pair_support_splits_heavy_users(spark):
+    from collections import Counter
+    from itertools import permutations
+
+    from tessera.operators import ratings as R
+
+    # Invented interactions: user 1 rates 40 films, others a few; a small split size forces salting.
+    rows = [(f, 1) for f in range(40)] + [(3, 2), (5, 2), (7, 2), (3, 3), (39, 3), (5, 3)]
+    inter = spark.createDataFrame(rows, "film_id long, user_id long")
+    want = Counter()
+    by_user = {}
+    for f, u in rows:
+        by_user.setdefault(u, []).append(f)
+    for films in by_user.values():
+        want.update(permutations(films, 2))
+    for size in (7, 10_000):
+        got = {(r.film_a, r.film_b): r.support for r in R.pair_support(inter, films_per_task=size).collect()}
+        assert got == dict(want)
