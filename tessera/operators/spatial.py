@@ -15,8 +15,9 @@ Cell schemes:
 
 Join strategies combine a scheme with a physical plan: ``broadcast`` ships
 the district cells to every task (after a size check), ``shuffle`` lets both
-sides exchange on the cell key, and ``copartitioned`` repartitions both sides
-on the cell key with the same partition count before joining.
+sides exchange on the cell key (adaptive execution splits skewed cells), and
+``copartitioned`` repartitions both sides on the salted cell key with the same
+partition count before joining.
 """
 
 from __future__ import annotations
@@ -281,6 +282,7 @@ def candidate_pairs(
     strategy: str = DEFAULT_STRATEGY,
     max_broadcast_edges: int = MAX_BROADCAST_EDGES,
     scheme: CellScheme | None = None,
+    cell_salts: int = 8,
 ) -> DataFrame:
     """(location, district) pairs whose cells meet, with ``inside`` and ``on_edge``.
 
@@ -297,7 +299,13 @@ def candidate_pairs(
         # an explicit number of tasks so they are not coalesced into a few.
         joined = keyed.repartition(n, "x", "y").join(F.broadcast(cells), ["cx", "cy"])
     elif plan == "copartitioned":
-        joined = keyed.repartition(n, "cx", "cy").join(cells.repartition(n, "cx", "cy"), ["cx", "cy"])
+        # A dense cell may hold a large share of all locations: spread each
+        # cell's locations over ``cell_salts`` salts and repeat the (small)
+        # district cells once per salt, so one cell never lands in one task.
+        salted = keyed.withColumn("salt", F.pmod(F.xxhash64("x", "y"), F.lit(cell_salts)).cast("int"))
+        repeated = cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(cell_salts - 1))))
+        keys = ["cx", "cy", "salt"]
+        joined = salted.repartition(n, *keys).join(repeated.repartition(n, *keys), keys).drop("salt")
     else:
         joined = keyed.join(cells.hint("shuffle_hash"), ["cx", "cy"])
     in_box = F.col("x").between(F.col("xmin"), F.col("xmax")) & F.col("y").between(F.col("ymin"), F.col("ymax"))
