@@ -35,13 +35,20 @@ def _mix_k(k: np.ndarray) -> np.ndarray:
 def murmur3_32(terms: Iterable[str], seed: int = HASHING_SEED) -> np.ndarray:
     """Signed 32-bit hashes of ``terms`` (as Java's ``int``)."""
     encoded = [t.encode("utf-8") for t in terms]
-    n = len(encoded)
-    if n == 0:
+    lengths = np.fromiter((len(b) for b in encoded), dtype=np.int64, count=len(encoded))
+    offsets = np.zeros(len(encoded) + 1, dtype=np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    return murmur3_32_buffer(np.frombuffer(b"".join(encoded), dtype=np.uint8), offsets, seed)
+
+
+def murmur3_32_buffer(data: np.ndarray, offsets: np.ndarray, seed: int = HASHING_SEED) -> np.ndarray:
+    """Hashes of the byte strings ``data[offsets[i]:offsets[i + 1]]``, e.g. an Arrow string buffer."""
+    n = len(offsets) - 1
+    if n <= 0:
         return np.zeros(0, dtype=np.int32)
-    lengths = np.fromiter((len(b) for b in encoded), dtype=np.int64, count=n)
-    flat = np.frombuffer(b"".join(encoded) + b"\0\0\0\0", dtype=np.uint8).astype(np.uint32)
-    starts = np.zeros(n, dtype=np.int64)
-    np.cumsum(lengths[:-1], out=starts[1:])
+    starts = offsets[:-1].astype(np.int64)
+    lengths = offsets[1:].astype(np.int64) - starts
+    flat = np.concatenate([np.asarray(data, dtype=np.uint8), np.zeros(4, dtype=np.uint8)]).astype(np.uint32)
     blocks = lengths // 4
     h = np.full(n, np.uint32(seed & 0xFFFFFFFF), dtype=np.uint32)
     with np.errstate(over="ignore"):
@@ -71,3 +78,8 @@ def murmur3_32(terms: Iterable[str], seed: int = HASHING_SEED) -> np.ndarray:
 def term_buckets(terms: Iterable[str], num_features: int, seed: int = HASHING_SEED) -> np.ndarray:
     """Non-negative ``hash mod num_features``, the bucket ``HashingTF`` uses."""
     return np.mod(murmur3_32(terms, seed).astype(np.int64), num_features).astype(np.int32)
+
+
+def buffer_buckets(data: np.ndarray, offsets: np.ndarray, num_features: int, seed: int = HASHING_SEED) -> np.ndarray:
+    """``term_buckets`` for byte strings laid out as one buffer plus offsets."""
+    return np.mod(murmur3_32_buffer(data, offsets, seed).astype(np.int64), num_features).astype(np.int32)

@@ -9,7 +9,8 @@ intercept are trained: logistic regression and a hinge-loss SVM.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LinearSVC, LogisticRegression
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import text as TF
-from tessera.functions.hashing import term_buckets
+from tessera.functions.hashing import buffer_buckets
 from tessera.operators.evaluate import classification_metrics, confusion_counts
 
 NUM_FEATURES = 262_144
@@ -69,44 +70,51 @@ def with_terms(df: DataFrame, text_col: str = "body") -> DataFrame:
 # Term-level hashed features
 # ---------------------------------------------------------------------------
 
-_BUCKET_COUNTS = T.ArrayType(
-    T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("count", T.DoubleType())])
+_BUCKET_SCHEMA = T.StructType(
+    [
+        T.StructField("msg_id", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("count", T.DoubleType()),
+    ]
 )
 
 
-def _bucket_counts_udf(num_features: int):
-    @F.pandas_udf(_BUCKET_COUNTS)
-    def bucket_counts(terms: pd.Series) -> pd.Series:
-        sizes = np.fromiter((0 if t is None else len(t) for t in terms), dtype=np.int64, count=len(terms))
-        flat = [w for t in terms if t is not None for w in t]
-        buckets = term_buckets(flat, num_features).astype(np.int64)
-        rows = np.repeat(np.arange(len(terms), dtype=np.int64), sizes)
-        keys, counts = np.unique(rows * num_features + buckets, return_counts=True)
-        key_rows = keys // num_features
-        key_buckets = (keys % num_features).astype(np.int32)
-        bounds = np.searchsorted(key_rows, np.arange(len(terms) + 1))
-        out = []
-        for i in range(len(terms)):
-            lo, hi = bounds[i], bounds[i + 1]
-            out.append(
-                [{"bucket": int(b), "count": float(c)} for b, c in zip(key_buckets[lo:hi], counts[lo:hi])]
+def _bucket_counts(num_features: int):
+    """Arrow batches of (msg_id, terms) to (msg_id, bucket, count), fully vectorized."""
+
+    def run(batches):
+        for batch in batches:
+            ids = batch.column("msg_id").to_numpy(zero_copy_only=False)
+            terms = batch.column("terms")
+            flat = terms.flatten()
+            if len(flat) == 0:
+                continue
+            rows = pc.list_parent_indices(terms).to_numpy(zero_copy_only=False).astype(np.int64)
+            flat = flat.cast(pa.large_string()) if not pa.types.is_large_string(flat.type) else flat
+            offsets = np.frombuffer(flat.buffers()[1], dtype=np.int64)[flat.offset : flat.offset + len(flat) + 1]
+            data = np.frombuffer(flat.buffers()[2], dtype=np.uint8)
+            buckets = buffer_buckets(data, offsets, num_features).astype(np.int64)
+            keys, counts = np.unique(rows * num_features + buckets, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(ids[keys // num_features], type=pa.int64()),
+                    pa.array((keys % num_features).astype(np.int32), type=pa.int32()),
+                    pa.array(counts.astype(np.float64), type=pa.float64()),
+                ],
+                names=["msg_id", "bucket", "count"],
             )
-        return pd.Series(out)
 
-    return bucket_counts
+    return run
 
 
 def hashed_term_counts(with_terms_df: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """``msg_id, bucket, count`` per message and hashed bucket, computed row-locally.
 
-    Counting happens inside each row's batch, so no shuffle is needed; the
-    buckets agree with ``HashingTF`` because both use MurmurHash3 (seed 42).
+    Each Arrow batch is counted in place (no shuffle): term strings are hashed
+    straight from the Arrow buffers with MurmurHash3 (seed 42), the same
+    bucketing ``HashingTF`` uses, and (row, bucket) pairs are counted with numpy.
     """
-    counted = with_terms_df.select("msg_id", _bucket_counts_udf(num_features)(F.col("terms")).alias("bc"))
-    # explode_outer: a plain explode makes Spark add a non-empty filter on the
-    # UDF result, which would run the Python UDF a second time.
-    exploded = counted.select("msg_id", F.explode_outer("bc").alias("e")).where(F.col("e").isNotNull())
-    return exploded.select("msg_id", F.col("e.bucket").alias("bucket"), F.col("e.count").alias("count"))
+    return with_terms_df.select("msg_id", "terms").mapInArrow(_bucket_counts(num_features), _BUCKET_SCHEMA)
 
 
 def term_idf(train_counts: DataFrame, n_train_rows: int) -> DataFrame:
