@@ -87,7 +87,7 @@ SELECT CAST(dim AS INTEGER) AS dim, count(*) AS n_rows, avg(v) AS mean,
        CASE WHEN count(*) = 1 THEN 0.0 ELSE stddev_samp(v) END AS std
 FROM cells GROUP BY dim"""
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "digit_vectors": DIGIT_VECTORS_SQL,
     "digit_dimension_stats": DIGIT_DIMENSION_STATS_SQL,
 }

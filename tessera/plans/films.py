@@ -117,7 +117,7 @@ def approx_genre_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, views named after the tables)
+# Expected results stated in SQL (DuckDB dialect, views named after the tables)
 # ---------------------------------------------------------------------------
 
 CURRENT_RATINGS_CTE = """
@@ -225,7 +225,7 @@ SELECT g.genre, date_trunc('month', c.rated_at) AS month, count(*) AS n_ratings,
 FROM current_ratings c JOIN film_genre g USING (film_id)
 GROUP BY 1, 2"""
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "current_ratings": CURRENT_RATINGS_SQL,
     "rated_films": RATED_FILMS_SQL,
     "film_rating_counts": FILM_RATING_COUNTS_SQL,

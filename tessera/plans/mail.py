@@ -165,7 +165,7 @@ def top_spam_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect over a view named mail_lines)
+# Expected results stated in SQL (DuckDB dialect over a view named mail_lines)
 # ---------------------------------------------------------------------------
 
 _EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]+"
@@ -235,7 +235,7 @@ REPEATED_MESSAGES_SQL = """
 SELECT file_name, body, count(*) AS n_copies, min(msg_id) AS first_msg_id
 FROM mail_lines GROUP BY file_name, body HAVING count(*) > 1"""
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "mask_emails": MASK_EMAILS_SQL,
     "mask_urls": MASK_URLS_SQL,
     "mask_currency": MASK_CURRENCY_SQL,

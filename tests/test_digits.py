@@ -17,7 +17,7 @@ from tests.oracle import assert_same, duck
 @pytest.mark.parametrize("name", ["digit_vectors", "digit_dimension_stats"])
 def test_matches_sql(spark, data_root, folder, name):
     tables_dir = os.path.join(data_root, folder)
-    assert_same(getattr(P, name)(spark, tables_dir), duck(tables_dir), P.REFERENCE_SQL[name], places=6)
+    assert_same(getattr(P, name)(spark, tables_dir), duck(tables_dir), P.EXPECTED_SQL[name], places=6)
 
 
 def test_quarantine(spark, data_root, scratch):

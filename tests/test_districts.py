@@ -197,7 +197,7 @@ def test_polygons_and_quarantine(spark, data_root, scratch):
 def test_point_summaries_sql(spark, data_root, name):
     for folder in ("sf0.01", "odd"):
         tables_dir = os.path.join(data_root, folder)
-        assert_same(getattr(P, name)(spark, tables_dir), duck(tables_dir), P.REFERENCE_SQL[name])
+        assert_same(getattr(P, name)(spark, tables_dir), duck(tables_dir), P.EXPECTED_SQL[name])
 
 
 def test_hourly_hot_and_approx(spark, data_root):

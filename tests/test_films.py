@@ -33,7 +33,7 @@ EXACT = [
 def test_matches_sql(spark, data_root, folder, name):
     tables_dir = os.path.join(data_root, folder)
     df = getattr(P, name)(spark, tables_dir)
-    assert_same(df, duck(tables_dir), P.REFERENCE_SQL[name])
+    assert_same(df, duck(tables_dir), P.EXPECTED_SQL[name])
 
 
 def test_current_ratings_quarantine(spark, data_root, scratch):

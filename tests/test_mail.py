@@ -34,7 +34,7 @@ EXACT = [
 @pytest.mark.parametrize("name", EXACT)
 def test_matches_sql(spark, data_root, folder, name):
     tables_dir = os.path.join(data_root, folder)
-    assert_same(getattr(P, name)(spark, tables_dir), duck(tables_dir), P.REFERENCE_SQL[name])
+    assert_same(getattr(P, name)(spark, tables_dir), duck(tables_dir), P.EXPECTED_SQL[name])
 
 
 # A plain-Python restatement of normalization and tokenization.
@@ -46,20 +46,20 @@ _RULES = [
 ]
 
 
-def _terms(body: str) -> list[str]:
+def _terms(body: str, stops: set[str]) -> list[str]:
     for pat, rep in _RULES:
         body = re.sub(pat, rep, body, flags=re.ASCII)
     tokens = [t for t in re.split(r'\s+|[,.()"]', body.lower(), flags=re.ASCII) if t]
-    stops = set(stop_words())
     return [t for t in tokens if t.lower() not in stops]
 
 
 @pytest.fixture(scope="module")
-def corpus(data_root):
+def corpus(data_root, spark):
+    stops = set(stop_words())
     df = pd.read_parquet(os.path.join(data_root, "odd", "mail_lines.parquet"))
     df = df[df.file_name.isin(["spam_training.txt", "spam_testing.txt", "nospam_training.txt", "nospam_testing.txt"])]
     df = df.assign(
-        terms=df.body.map(_terms),
+        terms=df.body.map(lambda b: _terms(b, stops)),
         label=df.file_name.str.startswith("spam_").astype(float),
         is_train=df.file_name.str.endswith("_training.txt"),
     )
