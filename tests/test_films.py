@@ -90,3 +90,45 @@ def test_pair_support_splits_heavy_users(spark):
     for size in (7, 10_000):
         got = {(r.film_a, r.film_b): r.support for r in R.pair_support(inter, films_per_task=size).collect()}
         assert got == dict(want)
+
+
+def _current_pandas(tables_dir: str):
+    import numpy as np
+    import pandas as pd
+
+    r = pd.read_parquet(os.path.join(tables_dir, "film_ratings.parquet"))
+    ok = r.rating.notna() & ~np.isnan(r.rating) & r.rating.between(0.5, 5.0) & (r.rating * 2 == np.floor(r.rating * 2))
+    r = r[ok].sort_values(["user_id", "film_id", "rated_at", "rating"])
+    return r.groupby(["user_id", "film_id"]).tail(1)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_film_medians_within_rank_error(spark, data_root, folder):
+    import math
+
+    tables_dir = os.path.join(data_root, folder)
+    cur = _current_pandas(tables_dir)
+    got = {r.film_id: r for r in P.approx_film_medians(spark, tables_dir).collect()}
+    assert got.keys() == set(cur.film_id)
+    for film_id, ratings in cur.groupby("film_id").rating:
+        values = sorted(ratings)
+        n = len(values)
+        assert got[film_id].n_ratings == n
+        target, slack = math.ceil(n / 2), 0.01 * n + 1
+        positions = [i + 1 for i, v in enumerate(values) if v == got[film_id].median_est]
+        assert any(abs(p - target) <= slack for p in positions)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_genre_raters_within_five_percent(spark, data_root, folder):
+    import pandas as pd
+
+    tables_dir = os.path.join(data_root, folder)
+    cur = _current_pandas(tables_dir)
+    films_pd = pd.read_parquet(os.path.join(tables_dir, "films.parquet"))
+    genres = films_pd.assign(genre=films_pd.genres.str.split("|", regex=False)).explode("genre")[["film_id", "genre"]]
+    exact = cur.merge(genres.drop_duplicates(), on="film_id").groupby("genre").user_id.nunique()
+    got = {r.genre: r.n_raters_est for r in P.approx_genre_raters(spark, tables_dir).collect()}
+    assert got.keys() == set(exact.index)
+    for genre, n in exact.items():
+        assert abs(got[genre] - n) <= 0.05 * n
