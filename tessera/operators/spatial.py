@@ -213,8 +213,8 @@ def grid_scheme(polygons: DataFrame, cells_per_side: int = 8) -> CellScheme:
     return CellScheme("grid", size=max(float(width) / cells_per_side, 1e-9))
 
 
-def strip_scheme(polygons: DataFrame, strips_per_district: int = 4) -> CellScheme:
-    """Horizontal bands about a quarter of a typical district's height."""
+def strip_scheme(polygons: DataFrame, strips_per_district: int = 16) -> CellScheme:
+    """Horizontal bands about a sixteenth of a typical district's height."""
     stats = polygons.agg(F.percentile_approx(F.col("ymax") - F.col("ymin"), 0.5).alias("h")).first()
     height = stats["h"] if stats and stats["h"] else 1.0
     return CellScheme("strips", size=max(float(height) / strips_per_district, 1e-9))
