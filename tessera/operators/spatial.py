@@ -265,7 +265,7 @@ def _cells_per_district(scheme: CellScheme) -> Column:
     return F.lit((len(scheme.x_cuts or []) + 1) * (max((len(c) for c in scheme.y_cuts or [[]]), default=0) + 1))
 
 
-def _broadcast_ok(polygons: DataFrame, scheme: CellScheme, max_edges: int) -> bool:
+def broadcast_ok(polygons: DataFrame, scheme: CellScheme, max_edges: int) -> bool:
     """True when the district cells certainly hold at most ``max_edges`` edges.
 
     The bound (edges per district times cells per district) comes from one
@@ -294,7 +294,7 @@ def candidate_pairs(
     cx, cy = scheme.point_cell(F.col("x"), F.col("y"))
     keyed = points.withColumn("cx", cx).withColumn("cy", cy)
     n = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if plan == "broadcast" and _broadcast_ok(polygons, scheme, max_broadcast_edges):
+    if plan == "broadcast" and broadcast_ok(polygons, scheme, max_broadcast_edges):
         # Locations are few bytes but each costs an exact test: spread them over
         # an explicit number of tasks so they are not coalesced into a few.
         joined = keyed.repartition(n, "x", "y").join(F.broadcast(cells), ["cx", "cy"])
