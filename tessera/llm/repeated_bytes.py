@@ -123,19 +123,26 @@ def shared_anchors(packs: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 anchors = np.unique(Segments(row).anchor)
-                parts = [(b, row["pack"], anchors[places].tobytes()) for b, places in buckets_of(anchors, buckets)]
+                parts = [  # ascending, so their differences take less space
+                    (b, row["pack"], len(places), packed(np.diff(anchors[places], prepend=np.uint64(0))))
+                    for b, places in buckets_of(anchors, buckets)
+                ]
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(c, t) for c, t in zip(list(zip(*parts)) or [[]] * 3, (pa.int64(), pa.int64(), pa.binary()))
-                ], names=["bucket", "pack", "anchors"])
+                    pa.array(c, t) for c, t in zip(list(zip(*parts)) or [[]] * 4, types)
+                ], names=["bucket", "pack", "n", "anchors"])
 
     def compare(group: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(a, "u8") for a in group["anchors"].to_pylist()]
-        anchors, times = np.unique(np.concatenate(sent), return_counts=True)
-        common = anchors[times > 1]
-        shared = [a[np.isin(a, common)].tobytes() for a in sent]
+        sent = [
+            np.cumsum(unpacked(steps, 8 * n, "u8"), dtype=np.uint64)
+            for steps, n in zip(group["anchors"].to_pylist(), group["n"].to_pylist())
+        ]
+        _, which, times = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
+        common = np.split(times[which] > 1, np.cumsum([len(a) for a in sent])[:-1])
+        shared = [a[c].tobytes() for a, c in zip(sent, common)]
         return pa.table({"pack": group["pack"], "anchors": pa.array(shared, pa.binary())})
 
-    sent = packs.mapInArrow(send, "bucket bigint, pack bigint, anchors binary")
+    sent = packs.mapInArrow(send, "bucket bigint, pack bigint, n bigint, anchors binary")
     return sent.groupBy("bucket").applyInArrow(compare, "pack bigint, anchors binary")
 
 
@@ -147,13 +154,21 @@ def smallest_documents(group: pa.Table) -> pa.Table:
     """
     rows = group.to_pylist()
     text = np.concatenate([unpacked(r["data"], r["n_bytes"]) for r in rows])
-    counts = np.concatenate([np.frombuffer(r["counts"], "i8") for r in rows])
-    documents = np.concatenate([np.frombuffer(r["documents"], "i8") for r in rows])
+    contents, counts, documents = (
+        np.concatenate([np.frombuffer(r[c], kind) for r in rows])
+        for c, kind in (("contents", "u8"), ("counts", "i8"), ("documents", "i8"))
+    )
+    # Segments that several packs sent are sorted once, for the smallest of their documents.
+    _, one, which = np.unique(contents, return_index=True, return_inverse=True)
+    least_document = np.full(len(one), NO_DOCUMENT)
+    np.minimum.at(least_document, which, documents)
     lengths = counts + LENGTH - 1
-    ends = np.cumsum(lengths)
-    place = np.arange(len(text)) - np.repeat(ends - lengths, lengths)
-    is_start = place < np.repeat(counts, lengths)
-    document = np.where(is_start, np.repeat(documents, lengths), NO_DOCUMENT)
+    begin = (np.cumsum(lengths) - lengths)[one]
+    own_counts, own_lengths = counts[one], lengths[one]
+    place = np.arange(own_lengths.sum()) - np.repeat(np.cumsum(own_lengths) - own_lengths, own_lengths)
+    text = text[np.repeat(begin, own_lengths) + place]
+    is_start = place < np.repeat(own_counts, own_lengths)
+    document = np.repeat(least_document, own_lengths)
 
     keys = eight_bytes(text)
     order = suffix_array(text, keys, LENGTH)
@@ -162,8 +177,11 @@ def smallest_documents(group: pa.Table) -> pa.Table:
     least = np.minimum.reduceat(document[order], firsts)
     smallest = np.empty(len(text), np.int64)
     smallest[order] = np.repeat(least, np.diff(np.append(firsts, len(order))))
-
     smallest = smallest[is_start]
+
+    # Back to the segments as they were sent.
+    step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    smallest = smallest[np.repeat((np.cumsum(own_counts) - own_counts)[which], counts) + step]
     firsts = np.cumsum(counts) - counts
     news = np.minimum.reduceat(smallest, firsts) < documents
     told = np.repeat(news, counts)
