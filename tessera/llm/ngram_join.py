@@ -29,7 +29,8 @@ from tessera.sources.tables import read_table
 
 COUNTERS = 1 << 18   # size of the table of shingle counts
 BLOCK = 400          # documents of a group that one side of a comparison holds
-SUFFIX_BINS = 16
+SUFFIX_BINS = 64
+SMALL_GROUP = 64     # documents sharing a shingle that are filtered before their texts are fetched
 
 WHITE = np.zeros(256, bool)
 WHITE[[32, 9, 10, 11, 12, 13]] = True
@@ -104,7 +105,7 @@ def prefix_size(n: int, similarity: Fraction) -> int:
 
 
 def prefixes(docs: DataFrame, size: int, similarity: Fraction, counts: np.ndarray) -> DataFrame:
-    """``doc_id``, ``n`` (set size), ``signature`` of the whole set and ``prefix`` of every document."""
+    """``doc_id``, ``n`` (set size), its ``bins``, ``signature`` of the whole set and ``prefix`` of every document."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], size)
@@ -113,13 +114,43 @@ def prefixes(docs: DataFrame, size: int, similarity: Fraction, counts: np.ndarra
             signatures = [[int(mix(s * w).sum()) >> 1, int(mix(s + w).sum()) >> 1] for s, w in zip(sets, weights)]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([suffix_bins(s).astype("<u4").tobytes() for s in sets], pa.binary()),
                 pa.array(signatures, pa.list_(pa.int64())), pa.array([r.view(np.int64) for r in rare], pa.list_(pa.int64())),
-            ], names=["doc_id", "n", "signature", "prefix"])
+            ], names=["doc_id", "n", "bins", "signature", "prefix"])
 
-    schema = "doc_id bigint, n bigint, signature array<bigint>, prefix array<bigint>"
+    schema = "doc_id bigint, n bigint, bins binary, signature array<bigint>, prefix array<bigint>"
     return docs.mapInArrow(cut, schema)
 
 
+def suffix_bins(shingles: np.ndarray) -> np.ndarray:
+    """Shingles per part of the hash space: sets can't share more than the smaller count of each part."""
+    return np.bincount((shingles & np.uint64(SUFFIX_BINS - 1)).astype(np.int64), minlength=SUFFIX_BINS)
+
+
+def needed_overlap(n: np.ndarray, m: np.ndarray, similarity: Fraction) -> np.ndarray:
+    up, down = similarity.numerator, similarity.denominator
+    return -(-up * (n + m) // (up + down))
+
+
+def with_possible_partner(groups: DataFrame, similarity: Fraction) -> DataFrame:
+    """Members of small groups that pass the length and suffix filters with some other member."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, leaders = [], []
+            for leader, group in zip(batch["leader"].to_pylist(), batch["members"].to_pylist()):
+                n = np.array([m["n"] for m in group])
+                bins = np.frombuffer(b"".join([m["bins"] for m in group]), "<u4").reshape(len(group), -1)
+                most = np.minimum(bins[:, None], bins[None]).sum(axis=2)  # the sizes bound it as well
+                fits = most >= needed_overlap(n[:, None], n[None], similarity)
+                np.fill_diagonal(fits, False)
+                chosen = [m["doc_id"] for m, f in zip(group, fits.any(axis=1).tolist()) if f]
+                docs += chosen
+                leaders += [leader] * len(chosen)
+            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(leaders, pa.int64())], ["doc_id", "leader"])
+
+    return groups.mapInArrow(choose, "doc_id bigint, leader bigint")
+
+
 class Comparison:
     """Documents of a group with what the filters need."""
 
@@ -136,7 +167,7 @@ class Comparison:
         self.last = np.array([s[p - 1] for s, p in zip(self.sets, self.prefix)])
         self.prefix_tokens = np.concatenate([s[:p] for s, p in zip(self.sets, self.prefix)])
         self.prefix_offsets = np.cumsum(self.prefix) - self.prefix
-        self.bins = np.stack([np.bincount(s % SUFFIX_BINS, minlength=SUFFIX_BINS) for s in self.sets])
+        self.bins = np.stack([suffix_bins(s) for s in sets])
         self.mark = np.zeros(len(known), bool)
 
     def similar(self, x: int, others: np.ndarray) -> np.ndarray:
@@ -147,14 +178,14 @@ class Comparison:
         if not len(others):
             return others
         m = self.sizes[others]
-        needed = -(-up * (n + m) // (up + down))
+        needed = needed_overlap(n, m, self.similarity)
         # Positional filter: what the prefixes share, plus all that can follow the earlier prefix end.
         self.mark[self.sets[x][: self.prefix[x]]] = True
         shared = np.add.reduceat(self.mark[self.prefix_tokens], self.prefix_offsets, dtype=np.int64)[others]
         self.mark[self.sets[x]] = False
         rest = np.where(self.last[x] < self.last[others], n - self.prefix[x], m - self.prefix[others])
         fits = (shared > 0) & (shared + rest >= needed)
-        # Suffix filter: sets can't share more than the smaller count in each part of the shingles.
+        # Suffix filter.
         fits[fits] = np.minimum(self.bins[x], self.bins[others[fits]]).sum(axis=1) >= needed[fits]
         others, needed = others[fits], needed[fits]
         self.mark[self.sets[x]] = True
@@ -202,12 +233,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float | str = "0
     counts = count_shingles(docs, size)
     sets = written(prefixes(docs, size, similarity, counts), "prefixes")
     distinct = written(sets.where("n > 0").groupBy("signature").agg(
-        F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix")
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bins").alias("bins"),
+        F.first("prefix").alias("prefix"),
     ), "distinct_sets")
 
     tokens = distinct.select("doc_id", F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    members = written(tokens.join(shared, "token").select("doc_id", "leader").distinct(), "members")
+    shared = tokens.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n_docs")).where("n_docs > 1")
+    joined = written(tokens.join(shared, "token"), "joined")
+    # Most small groups share a shingle by chance.
+    small = joined.where(F.col("n_docs") <= SMALL_GROUP).join(distinct.select("doc_id", "n", "bins"), "doc_id")
+    small = small.groupBy("token", "leader").agg(F.collect_list(F.struct("doc_id", "n", "bins")).alias("members"))
+    large = joined.where(F.col("n_docs") > SMALL_GROUP).select("doc_id", "leader")
+    members = written(with_possible_partner(small, similarity).unionByName(large).distinct(), "members")
     blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = members.groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
