@@ -21,8 +21,8 @@ from tessera.functions.text import strip_space
 DIMENSIONS = 784
 SIDE = 28
 
-# A pixel field: an unsigned integer of at most three digits (checked <= 255 after the cast).
-_FIELD = r"^[0-9]{1,3}$"
+# A pixel field: an unsigned integer, maybe with leading zeros (checked <= 255 after the cast).
+_FIELD = r"\A0*[0-9]{1,3}\z"
 
 
 def split_pixel_lines(lines: DataFrame, dims: int = DIMENSIONS) -> tuple[DataFrame, DataFrame]:

@@ -36,12 +36,14 @@ def split_valid_ratings(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_per_key(events: DataFrame, keys: list[str]) -> DataFrame:
     """Keep, per key, the event with the latest ``rated_at`` (tie: larger rating).
 
-    ``max(struct(rated_at, rating))`` is an ordinary hash aggregate with a
-    map-side partial step, so no window sort and no skew on popular films.
+    Time and half-star rating are packed into one long, time first.  Its maximum
+    is a hash aggregate with a map-side step; a maximum over structs would sort.
+    Ratings must be valid and ``rated_at`` not null.
     """
-    latest = F.max(F.struct("rated_at", "rating")).alias("latest")
-    return events.groupBy(*keys).agg(latest).select(
-        *keys, F.col("latest.rating").alias("rating"), F.col("latest.rated_at").alias("rated_at")
+    packed = F.unix_micros("rated_at") * 16 + (F.col("rating") * 2).cast("long")
+    return events.groupBy(*keys).agg(F.max(packed).alias("latest")).select(
+        *keys, (F.col("latest").bitwiseAND(15) / 2).alias("rating"),
+        F.timestamp_micros(F.shiftright("latest", 4)).alias("rated_at"),
     )
 
 

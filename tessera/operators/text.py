@@ -193,7 +193,9 @@ def roc_auc(scored: DataFrame) -> float | None:
     classes = scored.agg(F.countDistinct("label").alias("n")).first()["n"]
     if classes < 2:
         return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="margin", labelCol="label", metricName="areaUnderROC")
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="margin", labelCol="label", metricName="areaUnderROC", numBins=0  # every distinct margin
+    )
     return float(evaluator.evaluate(scored))
 
 

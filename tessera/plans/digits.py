@@ -75,7 +75,7 @@ _VALID = """
 lines AS (SELECT row_no, line, string_split(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), ',') AS f FROM digit_lines),
 valid AS (SELECT row_no, f FROM lines
           WHERE len(f) = 784
-            AND list_bool_and(list_transform(f, lambda v: regexp_full_match(v, '[0-9]{1,3}')
+            AND list_bool_and(list_transform(f, lambda v: regexp_full_match(v, '0*[0-9]{1,3}')
                                                    AND TRY_CAST(v AS INTEGER) <= 255)))"""
 
 DIGIT_VECTORS_SQL = f"""WITH {_VALID}

@@ -71,10 +71,9 @@ def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _idf_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, int]:
     corpus = X.with_terms(_corpus(spark, tables_dir))
     counts = X.hashed_term_counts(corpus)
-    train_ids = corpus.where("is_train").select("msg_id")
-    n_train = train_ids.count()
-    train_counts = counts.join(train_ids, "msg_id", "left_semi")
-    return counts, X.term_idf(train_counts, n_train), n_train
+    training = corpus.where("is_train")
+    n_train = training.count()
+    return counts, X.term_idf(X.hashed_term_counts(training), n_train), n_train
 
 
 def term_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
