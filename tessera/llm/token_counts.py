@@ -19,13 +19,14 @@ from array import array
 from collections.abc import Iterator
 from operator import sub
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.tokenizing import CACHE_CHUNKS, MAX_CACHED_CHARS, WHITE, slices, tokenizer_json
+from tessera.llm.tokenizing import WHITE, RecentWords, slices, tokenizer_json
 from tessera.sources.tables import read_table
 
 STEP = np.dtype(np.int16)  # change of the count at one character
@@ -53,16 +54,18 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class PrefixCounts(dict):
+class PrefixCounts(RecentWords):
     """Maps units of text to the change of the token count at each of their characters."""
 
     def __init__(self, spec: str):
         super().__init__()
         plain = json.loads(spec) | {"pre_tokenizer": None, "normalizer": None, "added_tokens": [], "post_processor": None}
         self.bpe = Tokenizer.from_str(json.dumps(plain))
-        self.vocabulary = self.bpe.get_vocab()
-        self.longest = max(map(len, self.vocabulary))
-        self.words = {i: t for t, i in self.vocabulary.items()}
+        self.words = {i: t for t, i in self.bpe.get_vocab().items()}
+        self.tokens = ahocorasick.Automaton()  # finds all tokens that end at a place, the longest first
+        for i, t in self.words.items():
+            self.tokens.add_word(t, (i, len(t)))
+        self.tokens.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
         self.letters = byte_letters()
         added = [t.content for t in Tokenizer.from_str(spec).get_added_tokens_decoder().values()]
@@ -82,22 +85,20 @@ class PrefixCounts(dict):
             return [0, 1]
         data = text.encode()
         shown = data.decode("latin-1").translate(self.letters)
-        known, pairs, last, count = self.vocabulary, self.pairs, [-1], [0]
-        for end in range(1, len(shown) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = known.get(shown[start:end])
-                if token is None:
-                    continue
-                fits = pairs.get((last[start], token))
-                if fits or fits is None and self.follows(last[start], token):
-                    last.append(token)
-                    count.append(count[start] + 1)
-                    break
+        pairs, last, count = self.pairs, [-1], [0]
+        for end, (token, size) in self.tokens.iter(shown):
+            if end + 1 < len(last):
+                continue  # the last token of this prefix is known
+            before = last[end + 1 - size]
+            fits = pairs.get((before, token))
+            if fits or fits is None and self.follows(before, token):
+                last.append(token)
+                count.append(count[end + 1 - size] + 1)
         if len(data) == len(text):
             return count
         return [0] + [count[i + 1] for i in range(len(data)) if i + 1 == len(data) or data[i + 1] & 0xC0 != 0x80]
 
-    def __missing__(self, unit: str) -> bytes:
+    def compute(self, unit: str) -> bytes:
         white = LEADING_WHITE.match(unit).end()
         counts = self.word(unit[:white])  # white space at the end of a text is one pre-token
         body = unit[white:]
@@ -113,12 +114,7 @@ class PrefixCounts(dict):
                 if len(body) == 3 and re.fullmatch(CONTRACTION, body):
                     steps[1] = 2  # an apostrophe and one letter are no contraction yet
                 counts += [base + n for n in steps]
-        steps = array("h", map(sub, counts[1:], counts)).tobytes()
-        if len(unit) <= MAX_CACHED_CHARS:
-            if len(self) >= CACHE_CHUNKS:
-                self.clear()
-            self[unit] = steps
-        return steps
+        return array("h", map(sub, counts[1:], counts)).tobytes()
 
     def plain_steps(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, UNIT.findall(text)))

@@ -36,21 +36,21 @@ BLOCK_SCHEMA = (
 def encode_ids(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Code the concatenated ids of documents; returns words, word offset of each document, escapes."""
     values = values.astype(np.uint64)
-    n = len(values)
-    ends = np.repeat(np.cumsum(lengths), lengths)
-    place = np.arange(n)
-    selector, taken = np.zeros(n, np.int64), np.ones(n, np.int64)
-    widest = int(values.max()).bit_length() if n else 0
+    n, room = len(values), int(PER_WORD.max())
+    narrowest = np.ones(n, np.uint8)  # the fullest layout that is wide enough for each id
+    for _, bits in LAYOUTS:
+        narrowest += values >= np.uint64(1 << bits)
+    # With room after each document, no word looks at the ids of the next one.
+    place = np.arange(n) + np.repeat(room * np.arange(len(lengths)), lengths)
+    widest = np.zeros(n + room * len(lengths), np.uint8)
+    widest[place] = narrowest
+    selectors, reach = np.zeros(len(widest), np.uint8), 1
     for s in range(len(LAYOUTS), 0, -1):  # the fullest layout that fits is set last
-        count, bits = LAYOUTS[s - 1]
-        reach = np.minimum(place + count, ends)
-        if bits >= widest:
-            fits = slice(None)
-        else:
-            too_wide = np.where(values >> np.uint64(bits) > 0, place, n)
-            fits = np.minimum.accumulate(too_wide[::-1])[::-1] >= reach
-        selector[fits] = s
-        taken[fits] = (reach - place)[fits]
+        more = LAYOUTS[s - 1][0] - reach  # at most doubles the reach
+        widest, reach = np.maximum(widest[: len(widest) - more], widest[more:]), reach + more
+        selectors[: len(widest)][widest <= s] = s
+    selector = selectors[place]
+    taken = np.minimum(PER_WORD[selector], np.repeat(np.cumsum(lengths), lengths) - np.arange(n))
     jumps, at, starts = taken.tolist(), 0, []
     while at < n:
         starts.append(at)

@@ -11,14 +11,14 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 END_ID = 2
-CACHE_CHUNKS = 400_000
+CACHE_CHUNKS = 500_000  # of each generation of a cache
 MAX_CACHED_CHARS = 48
 
 # White space as Unicode defines it, which is what the tokenizers split on.
@@ -34,7 +34,33 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-class Encoder(dict):
+class RecentWords(dict):
+    """Computes a value for each word once and keeps those used lately.
+
+    When the current generation is full it becomes the older one, from which words that
+    are still in use come back, and the one before is forgotten.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.older: dict[str, bytes] = {}
+
+    def compute(self, word: str) -> bytes:
+        raise NotImplementedError
+
+    def __missing__(self, word: str) -> bytes:
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
+        if len(word) <= MAX_CACHED_CHARS:
+            if len(self) >= CACHE_CHUNKS:
+                self.older = dict(self)
+                self.clear()
+            self[word] = value
+        return value
+
+
+class Encoder(RecentWords):
     """Maps chunks to their ids, kept as little-endian unsigned 32-bit integers."""
 
     def __init__(self, spec: str):
@@ -43,23 +69,16 @@ class Encoder(dict):
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)", re.I)
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.library(chunk)
-        if len(chunk) <= MAX_CACHED_CHARS:
-            if len(self) >= CACHE_CHUNKS:
-                self.clear()
-            self[chunk] = ids
-        return ids
-
-    def library(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def compute(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``, without added special tokens; none for a null or empty text."""
         if not text:
             return b""
         if "<" in text and self.special.search(text):
-            return self.library(text)
+            return self.compute(text)
         return b"".join(map(self.__getitem__, CHUNK.findall(text)))
 
 

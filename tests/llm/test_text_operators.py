@@ -23,7 +23,7 @@ def odd_texts(n: int) -> list[str]:
 
 def test_prefix_counts_equal_encoding_every_prefix():
     counts = token_counts.PrefixCounts(tokenizer_json("byte_bpe_50k.json"))
-    library = Encoder(tokenizer_json("byte_bpe_50k.json")).library
+    library = Encoder(tokenizer_json("byte_bpe_50k.json")).compute
     for text in odd_texts(300):
         steps = counts.steps(text)
         for n in range(len(text) + 1):
@@ -36,7 +36,7 @@ def test_cached_encoding_equals_the_library(name):
     encoder = Encoder(tokenizer_json(name))
     assert encoder.encode(None) == b""
     for text in odd_texts(1000):
-        assert encoder.encode(text) == encoder.library(text), text
+        assert encoder.encode(text) == encoder.compute(text), text
 
 
 def test_spans_are_confirmed_and_scored():
