@@ -19,6 +19,13 @@ _RING_PATTERN = r"(\(?)\s*\(([^()]*)\)"
 
 POLYGON_KINDS = ("POLYGON", "MULTIPOLYGON")
 
+# The brackets of a whole line.  Possessive repeats keep matching iterative on long lines.
+_RING = r"\([^()]*+\)"
+_PART = rf"\(\s*+{_RING}(?:\s*+,\s*+{_RING})*+\s*+\)"
+_WHOLE_LINE = (
+    rf"(?i)\A\s*+(?:POLYGON\s*+{_PART}|MULTIPOLYGON\s*+\(\s*+{_PART}(?:\s*+,\s*+{_PART})*+\s*+\))\s*+\z"
+)
+
 
 # A vertex: two white-space separated fields.
 _VERTEX_PATTERN = r"^\s*(\S+)\s+(\S+)\s*$"
@@ -35,6 +42,11 @@ def wkt_kind(wkt: Column) -> Column:
     return F.upper(F.regexp_extract(strip_space(wkt), r"^([A-Za-z]+)", 1))
 
 
+def wkt_complete(wkt: Column) -> Column:
+    """Whether the line is one polygon or multipolygon with nothing missing, left over or cut off."""
+    return F.coalesce(strip_space(wkt).rlike(_WHOLE_LINE), F.lit(False))
+
+
 def wkt_rings(wkt: Column) -> Column:
     """Every ring of every part, in file order, as ``array<array<struct<x, y>>>``."""
     ring_texts = F.regexp_extract_all(wkt, F.lit(_RING_PATTERN), 2)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,11 +138,3 @@ def pixel_grid(centres: DataFrame, side: int = SIDE) -> DataFrame:
         (F.col("pos") % side).cast("int").alias("col"),
         F.least(F.greatest(F.col("v"), F.lit(0.0)), F.lit(255.0)).alias("intensity"),
     )
-
-
-def to_vector(col: str) -> Column:
-    return array_to_vector(F.col(col))
-
-
-def from_vector(col: str) -> Column:
-    return vector_to_array(F.col(col))

@@ -170,8 +170,12 @@ def pair_support(interactions: DataFrame, films_per_task: int = 10_000) -> DataF
     # but explodes into pairs, so it must not be coalesced into a few tasks.
     a = a.repartition(n, "user_id", "salt")
     b = b.repartition(n, "user_id", "salt")
-    pairs = a.join(b, ["user_id", "salt"]).where(F.col("film_a") != F.col("film_b"))
-    return pairs.groupBy("film_a", "film_b").agg(F.count(F.lit(1)).alias("support"))
+    pairs = a.join(b, ["user_id", "salt"]).where(F.col("film_a") < F.col("film_b"))
+    counted = pairs.groupBy("film_a", "film_b").agg(F.count(F.lit(1)).alias("support"))
+    # Support is symmetric: each pair is counted once and then given in both orders.
+    low, high = F.col("film_a"), F.col("film_b")
+    orders = F.array(*[F.struct(x.alias("film_a"), y.alias("film_b")) for x, y in ((low, high), (high, low))])
+    return counted.select(F.explode(orders).alias("pair"), "support").select("pair.film_a", "pair.film_b", "support")
 
 
 def co_raters(interactions: DataFrame, film_ids: DataFrame) -> DataFrame:

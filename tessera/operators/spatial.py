@@ -66,7 +66,9 @@ def parse_districts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         G.wkt_rings(F.col("wkt")).alias("rings"), G.wkt_part_starts(F.col("wkt")).alias("starts"),
     )
     checked = parsed.select(
-        "*", F.coalesce(G.rings_valid(F.col("kind"), F.col("rings"), F.col("starts")), F.lit(False)).alias("ok")
+        "*", (G.wkt_complete(F.col("wkt")) & F.coalesce(
+            G.rings_valid(F.col("kind"), F.col("rings"), F.col("starts")), F.lit(False)
+        )).alias("ok")
     )
     valid = checked.where("ok").select(
         F.col("line_no").alias("district_id"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -222,3 +223,11 @@ def test_hourly_hot_and_approx(spark, data_root):
         m.setdefault((r.x, r.y), []).append(r.district_id)
     for r in got:
         assert list(r.district_ids) == sorted(m.get((r.x, r.y), []))
+    stamped = posts.dropna(subset=["posted_at"])
+    by_hour = Counter(
+        (d, hour) for x, y, hour in zip(stamped.x, stamped.y, stamped.posted_at.dt.floor("h")) for d in m.get((x, y), [])
+    )
+    counted = hourly.where("hour_start IS NOT NULL").select("district_id", F.unix_micros("hour_start").alias("at"), "n_posts")
+    assert {(r.district_id, r.at): r.n_posts for r in counted.collect()} == {
+        (d, hour.value // 1000): n for (d, hour), n in by_hour.items()
+    }

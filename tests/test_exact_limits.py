@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
+from tessera.functions.hashing import term_buckets
 from tessera.operators.cluster import split_pixel_lines
-from tessera.operators.ratings import current_ratings
+from tessera.operators.ratings import current_ratings, pair_support
+from tessera.operators.recommend import als, fit_als, top_item_per_user
+from tessera.operators.spatial import parse_districts
 from tessera.operators.text import roc_auc
 from tessera.sources.sinks import write_csv
 
@@ -46,3 +50,39 @@ def test_current_ratings_are_a_hash_aggregate(spark):
     assert "SortAggregate" not in current._jdf.queryExecution().toString()
     row = current.select("rating", F.unix_micros("rated_at").alias("at")).first()
     assert (row["rating"], row["at"]) == (5.0, 1577836800000001)
+
+
+def test_best_film_is_the_smallest_of_many_equal_ones(spark):
+    rows = [(u, f, 5.0) for u in range(1, 7) for f in range(100, 130)] + [(u, 5, 1.0) for u in range(1, 7)]
+    ratings = spark.createDataFrame(rows, "user_id long, film_id long, rating double")
+    model = fit_als(ratings, als(rank=10, max_iter=4))
+    factors = {tuple(r.features) for r in model.itemFactors.where("id >= 100").collect()}
+    assert len(factors) == 1 and max(*factors.pop()) > 0
+    best = top_item_per_user(model).collect()
+    assert sorted((r.user_id, r.film_id) for r in best) == [(u, 100) for u in range(1, 7)]
+
+
+def test_district_lines_must_be_complete(spark):
+    ring, hole = "(0 0, 9 0, 9 9, 0 9, 0 0)", "(1 1, 2 1, 2 2, 1 2, 1 1)"
+    good = [f"POLYGON ({ring}, {hole})", f" MultiPolygon ( ( {ring} ,{hole} ), ({ring}) ) "]
+    broken = [  # made up: lines that were cut off or damaged
+        f"POLYGON ({ring}, (1 1, 2 1, 2", f"POLYGON ({ring}", f"POLYGON ({ring}) x", f"MULTIPOLYGON ({ring})",
+        f"MULTIPOLYGON (({ring}), ({ring})", f"POLYGON ({ring} {hole})", f"POLYGON (({ring}))",
+    ]
+    long_ring = "(" + ", ".join(["0 0", *(f"{i} 1" for i in range(50_000)), "0 0"]) + ")"
+    lines = spark.createDataFrame(list(enumerate([*good, f"POLYGON ({long_ring})", *broken, None])), "line_no long, wkt string")
+    valid, rejected = parse_districts(lines)
+    assert sorted((r.district_id, r.n_parts) for r in valid.collect()) == [(0, 1), (1, 2), (2, 1)]
+    assert sorted(r.line_no for r in rejected.collect()) == list(range(3, 11))
+
+
+def test_pair_support_gives_both_orders(spark):
+    seen = spark.createDataFrame([(1, 7), (2, 7), (3, 7), (1, 8), (2, 8)], "film_id long, user_id long")
+    got = {(r.film_a, r.film_b): r.support for r in pair_support(seen, films_per_task=2).collect()}
+    assert got == {(1, 2): 2, (2, 1): 2, (1, 3): 1, (3, 1): 1, (2, 3): 1, (3, 2): 1}
+
+
+def test_term_buckets_are_those_of_the_feature_stage(spark):
+    terms = ["", "a", "free!", "naïve", "日本語", "x" * 100, "normalizedurl"]
+    stage = HashingTF(numFeatures=262144)
+    assert term_buckets(terms, 262144).tolist() == [stage.indexOf(t) for t in terms]
