@@ -8,6 +8,7 @@ gives exactly one output row per test line across restarts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,22 @@ def fit_scoring_model(corpus: DataFrame) -> PipelineModel:
     return PipelineModel(stages=[features, model])
 
 
+def saved_scoring_model(corpus: DataFrame, path: str) -> PipelineModel:
+    """The model saved at ``path``; fitted on ``corpus`` and saved there if there is none yet.
+
+    A marker beside the model is written last, so a model cut off while saving is fitted again.
+    """
+    spark, marker = corpus.sparkSession, f"{path}_saved"
+    try:
+        spark.read.parquet(marker)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        fit_scoring_model(corpus).write().overwrite().save(path)
+        spark.range(1).write.mode("overwrite").parquet(marker)
+    return PipelineModel.load(path)
+
+
 def score_stream(
     spark: SparkSession, lines_path: str, model: PipelineModel, out_path: str, checkpoint: str,
     max_files_per_trigger: int | None = None,

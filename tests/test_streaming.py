@@ -136,3 +136,30 @@ def test_mail_scoring_resume(spark, data_root, scratch):
 def test_registered_stream_queries(spark, odd):
     _same(streams.streaming_district_counts(spark, odd), districts.posts_per_district(spark, odd))
     _same(streams.streaming_film_rating_counts(spark, odd), films.film_rating_counts(spark, odd))
+
+
+def test_late_posts_are_dropped_once_their_hour_has_closed(spark, scratch):
+    lines = spark.createDataFrame([(0, "POLYGON ((0 0, 9 0, 9 9, 0 9, 0 0))")], "line_no long, wkt string")
+    polygons = S.parse_districts(lines)[0]
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    # Made-up arrival order: the post of 10:40 in the last file but one comes after 15:00 was seen.
+    arrivals = [["10:10", "10:30"], ["15:00"], ["15:30"], ["10:40", "15:40"], ["20:00"]]
+    for i, times in enumerate(arrivals):
+        stamps = pd.to_datetime([f"2024-05-01T{t}:00" for t in times], utc=True).astype("datetime64[us, UTC]")
+        path = os.path.join(live, f"part-{i}.parquet")
+        pd.DataFrame({"x": 1.0, "y": 1.0, "posted_at": stamps}).to_parquet(path, index=False)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = SD.watermarked_hourly_counts(
+        spark, live, polygons, os.path.join(scratch, "out"), os.path.join(scratch, "ck"), max_files_per_trigger=1
+    )
+    assert sorted((r.hour_start.hour, r.n_posts) for r in got.collect()) == [(10, 2), (15, 3)]
+
+
+def test_registered_streams_go_on_in_their_folder(spark, data_root, scratch):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    first = streams.streaming_mail_scoring(spark, tables_dir, run_dir=scratch).collect()
+    saved = os.path.getmtime(os.path.join(scratch, "model_saved"))
+    again = streams.streaming_mail_scoring(spark, tables_dir, run_dir=scratch).collect()
+    assert first and sorted(first) == sorted(again)
+    assert os.path.getmtime(os.path.join(scratch, "model_saved")) == saved
