@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.bytehash import BASE, RangeHashes, mix, text_bytes
+from tessera.llm.bytehash import BASE, RangeHashes, mix, packed, text_bytes, unpacked
 from tessera.llm.components import component_labels
 from tessera.llm.storage import written
 from tessera.llm.tokenizing import slices
 from tessera.sources.tables import read_table
 
-COUNTERS = 1 << 18   # size of the table of shingle counts
+COUNTERS = 1 << 21   # size of the table of shingle counts
+COUNTER_PART = 1 << 16  # counters that are added up together
 BLOCK = 400          # documents of a group that one side of a comparison holds
 SUFFIX_BINS = 64
 SMALL_GROUP = 64     # documents sharing a shingle that are filtered before their texts are fetched
@@ -81,14 +82,19 @@ def count_shingles(docs: DataFrame, size: int) -> np.ndarray:
         for batch in slices(batches):
             for s in shingle_sets(batch["text"], size):
                 np.add.at(counts, counter(s), 1)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
+        parts = [packed(c) for c in counts.reshape(-1, COUNTER_PART)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(parts)], names=["part", "counts"])
 
-    table = np.zeros(COUNTERS, np.int64)
-    totals = docs.select("text").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n"))
-    for c, n in totals.collect():  # at most COUNTERS rows
-        table[c] = n
-    return table
+    def add(group: pa.Table) -> pa.Table:
+        total = sum(unpacked(c.as_py(), 8 * COUNTER_PART, "i8") for c in group["counts"])
+        return pa.table({"part": group["part"][:1], "counts": pa.array([packed(total)])})
+
+    schema = "part bigint, counts binary"
+    totals = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema)
+    table = np.zeros((COUNTERS // COUNTER_PART, COUNTER_PART), np.float32)  # only their order matters
+    for part, counts in totals.collect():  # one row per part of the table
+        table[part] = unpacked(bytes(counts), 8 * COUNTER_PART, "i8")
+    return table.ravel()
 
 
 def counter(shingles: np.ndarray) -> np.ndarray:
@@ -114,7 +120,7 @@ def prefixes(docs: DataFrame, size: int, similarity: Fraction, counts: np.ndarra
             signatures = [[int(mix(s * w).sum()) >> 1, int(mix(s + w).sum()) >> 1] for s, w in zip(sets, weights)]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([suffix_bins(s).astype("<u4").tobytes() for s in sets], pa.binary()),
+                pa.array([suffix_bins(s).astype("u1").tobytes() for s in sets], pa.binary()),
                 pa.array(signatures, pa.list_(pa.int64())), pa.array([r.view(np.int64) for r in rare], pa.list_(pa.int64())),
             ], names=["doc_id", "n", "bins", "signature", "prefix"])
 
@@ -139,11 +145,16 @@ def with_possible_partner(groups: DataFrame, similarity: Fraction) -> DataFrame:
             docs, leaders = [], []
             for leader, group in zip(batch["leader"].to_pylist(), batch["members"].to_pylist()):
                 n = np.array([m["n"] for m in group])
-                bins = np.frombuffer(b"".join([m["bins"] for m in group]), "<u4").reshape(len(group), -1)
-                most = np.minimum(bins[:, None], bins[None]).sum(axis=2)  # the sizes bound it as well
-                fits = most >= needed_overlap(n[:, None], n[None], similarity)
+                bins = np.frombuffer(b"".join([m["bins"] for m in group]), "u1").reshape(len(group), -1)
+                # Bins are counts modulo 256; the shorter way round never exceeds their true difference.
+                apart = bins[:, None] - bins[None]
+                apart = np.minimum(apart, -apart).sum(axis=2, dtype=np.int64)
+                n, m = n[:, None], n[None]
+                fits = (apart <= n + m - 2 * needed_overlap(n, m, similarity)) & (
+                    np.minimum(n, m) >= needed_overlap(n, m, similarity)
+                )
                 np.fill_diagonal(fits, False)
-                chosen = [m["doc_id"] for m, f in zip(group, fits.any(axis=1).tolist()) if f]
+                chosen = [one["doc_id"] for one, f in zip(group, fits.any(axis=1).tolist()) if f]
                 docs += chosen
                 leaders += [leader] * len(chosen)
             yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(leaders, pa.int64())], ["doc_id", "leader"])

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.bytehash import RangeHashes, text_bytes
+from tessera.llm.bytehash import RangeHashes, packed, text_bytes, unpacked
 from tessera.llm.storage import written
 from tessera.llm.suffix_array import common_prefixes, eight_bytes, suffix_array
 from tessera.llm.tokenizing import slices
@@ -39,14 +39,6 @@ NO_DOCUMENT = 2**63 - 1
 PACK = "pack bigint, doc_ids binary, offsets binary, n_bytes bigint, data binary"
 
 
-def packed(values: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(values).tobytes(), "zstd", asbytes=True) if len(values) else b""
-
-
-def unpacked(data: bytes, n_bytes: int, kind: str = "u1") -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, n_bytes, "zstd", asbytes=True) if n_bytes else b"", kind)
-
-
 def store_packs(docs: DataFrame) -> DataFrame:
     """(doc_id, text) as rows of a few megabytes of text each."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
