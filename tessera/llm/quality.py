@@ -93,10 +93,10 @@ def boilerplate(docs: DataFrame) -> DataFrame:
     """Per distinct text of a source: its boilerplate lines and how many words they hold.
 
     Returns (source, text_key, removed, n_removed_words) for texts that have
-    boilerplate lines; ``removed`` are line hashes.  Copies of one document count
-    once for a line: documents are told apart by their smallest line hash, which
-    copies share, so that a text posted a thousand times is not mistaken for
-    boilerplate.  Taking out copies is left to near-duplicate removal.
+    boilerplate lines; ``removed`` are line hashes.  Exact copies of a text count
+    once for a line, so that a text posted a thousand times is not mistaken for
+    boilerplate.  Texts that differ at all count each: a filled-in template can't be
+    told from an edited copy.
     """
     lines = F.transform(
         F.filter(F.split("text", "\n"), lambda l: l.rlike(r"[^\x20\x09-\x0D]")),
@@ -108,14 +108,12 @@ def boilerplate(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["source", "text_key"]),
         "lines",
     )
-    family = F.array_min("lines.line").alias("family")
-    each = texts.select("source", "text_key", family, F.explode("lines").alias("l")).select(
-        "source", "text_key", "family", "l.line", "l.n"
-    )
-    spread = each.select("source", "line", "family").distinct().groupBy("source", "line").agg(
+    each = texts.select("source", "text_key", F.explode("lines").alias("l")).select("source", "text_key", "l.line", "l.n")
+    # Every row is a text of its own, so its distinct lines can be counted without comparing texts.
+    spread = texts.select("source", F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("source", "line").agg(
         F.count("*").alias("n_documents")
     )
-    sizes = texts.select("source", family).distinct().groupBy("source").agg(F.count("*").alias("n_source"))
+    sizes = texts.groupBy("source").agg(F.count("*").alias("n_source"))
     common = spread.where(F.col("n_documents") >= LINE_DOCUMENTS).join(sizes, "source").where(
         F.col("n_documents") > LINE_SHARE * F.col("n_source")
     ).select("source", "line")

@@ -92,3 +92,15 @@ def test_boilerplate_lines(spark):
     assert all(judged[200 + i].kept for i in range(30))  # copies are no boilerplate
     assert not judged[101].kept and not judged[102].kept and judged[101].n_words == 0
     assert quality.judge_documents(docs.limit(0)).count() == 0
+
+
+def test_template_lines_count_once_per_text(spark):
+    own = lambda i: " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}" for k in range(12))
+    template = "\n".join(f"{a}{b} menu" for a in "abc" for b in "xyz")
+    rows = [(i, "s", f"{template}\n{own(i)}{' ' + own(300 + i) if i % 2 else ''}") for i in range(30)]
+    rows += [(100 + i, "s", own(100 + i)) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    judged = {r.doc_id: r for r in quality.judge_documents(docs).collect()}
+    assert all(len(judged[i].removed or []) == 9 for i in range(30))
+    assert all(judged[i].kept == (i % 2 == 1) for i in range(30))  # 24 of 42 words are left, or 12 of 30
+    assert all(judged[100 + i].kept and judged[100 + i].removed is None for i in range(100))
