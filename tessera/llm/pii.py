@@ -32,10 +32,21 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")  # its start
 SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}+")
 
+# Characters of an account number by country: the ISO 13616 registry, then countries that use the form without an entry.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()} | {country: length for length, countries in {
+    25: "AO CV GW MZ", 26: "DZ IR", 27: "CF CG CM GA GQ KM MG TD", 28: "BF BJ CI MA ML NE SN TG",
+}.items() for country in countries.split()}
+IBAN_REST = {n: re.compile(rf"(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in set(IBAN_LENGTHS.values())}
+
 # Words that make a kind likelier when they stand just before a span.
 CONTEXT = {
     "email": re.compile(r"mail|contact", re.I),
@@ -77,6 +88,17 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers of the length their country prescribes, whatever words or numbers follow."""
+    done = 0
+    for m in IBAN.finditer(text):
+        if m.start() >= done and m[1] in IBAN_LENGTHS:
+            rest = IBAN_REST[IBAN_LENGTHS[m[1]]].match(text, m.end())
+            if rest and mod_97((m[0] + rest[0]).replace(" ", "")):
+                done = rest.end()
+                yield m.start(), done
+
+
 def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans whose pattern matches and whose check passes, by kind and then start."""
     for start, end in emails(text):
@@ -91,9 +113,8 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for m in PHONE.finditer(text):
             if 9 <= len(re.sub("[^0-9]", "", m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if mod_97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for start, end in accounts(text):
+        yield "iban", start, end
     for m in SSN.finditer(text):
         yield "ssn", *m.span()
     for m in TOKEN.finditer(text):

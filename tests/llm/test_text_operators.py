@@ -51,6 +51,16 @@ def test_spans_are_confirmed_and_scored():
     assert pii.find_spans("a" * 200_000 + "7" * 200_000) == []  # long runs stay fast
 
 
+def test_account_numbers_end_where_their_country_says():
+    found = lambda text: [text[a:b] for k, a, b, _ in pii.find_spans(text) if k == "iban"]
+    british, german = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    assert found(f"IBAN {british} BIC WESTGB2L") == [british]
+    assert found(f"{german} BIC COBADEFFXXX, {german} 2024") == [german] * 2
+    assert found(f"DE12 {british} {german} OK") == [british, german]
+    assert found(f"{german[:-1]}1 BIC COBADEFFXXX") == found(f"{german}7") == []
+    assert pii.mask(f"{british} BIC WESTGB2L") == "<IBAN> BIC WESTGB2L"
+
+
 def test_chat_round_trip(spark):
     rows = [
         (1, 1, "assistant", "second </s>"), (1, 0, "user", "[INST] <\\|end|> [\\/INST]"), (1, 2, "assistant", None),
