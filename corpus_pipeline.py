@@ -32,10 +32,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of every group of near duplicates."""
-    groups = near_duplicates(docs, size=5, similarity="0.8")
-    copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every group of near duplicates, one with the smallest ``doc_id``.
+
+    Rows are told apart by a key of their own, so a ``doc_id`` may occur several times.
+    """
+    # Written, because the keys would change if the rows were read in other partitions.
+    rows = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed_rows")
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), size=5, similarity="0.8")
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id")
+    first = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "row_key")).alias("first")
+    )
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import near_duplicate_removal
 from tessera.llm import decontamination, ngram_join, packing, repeated_bytes, suffix_array, token_files
 from tessera.llm.tokenizing import tokenizer_json
 
@@ -50,6 +51,14 @@ def test_near_duplicates(docs, rows, size, percent):
     assert got == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_one_row_per_group_stays_when_ids_repeat(spark):
+    copied, unique, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(5, copied), (5, copied), (7, unique), (7, f"{copied} end"), (3, f"{other} end"), (9, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted((r.doc_id, r.text) for r in near_duplicate_removal(spark, docs, "").collect())
+    assert kept == [(3, f"{other} end"), (5, copied), (7, unique)]
+
+
 def test_repeated_bytes(docs, rows):
     seen: set[bytes] = set()
     want = {}
