@@ -5,15 +5,15 @@
 2. Two sets that are similar enough must share a shingle among the rarest few of each, their
    prefixes.  Documents with equal sets are one from here on.  Documents are joined on prefix
    shingles through the smallest document that has the shingle, its leader.
-3. Groups of a leader are compared in blocks of bounded size.  Length, positional and suffix
-   filters rule out most pairs, the others are verified on their whole sets, each pair in one
-   group only.  A document already linked to the growing component isn't compared again.
+3. Documents of a group are compared.  Length, positional and suffix filters rule out most
+   pairs, the others are verified on their whole sets, each pair in one group only.
+   Documents that are already in one component aren't compared with each other.
 4. The links give components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 
 from tessera.llm.bytehash import BASE, RangeHashes, mix, packed, text_bytes, unpacked
 from tessera.llm.components import component_labels
+from tessera.llm.similar_groups import group_links
 from tessera.llm.storage import written
 from tessera.llm.tokenizing import slices
 from tessera.sources.tables import read_table
 
 COUNTERS = 1 << 21   # size of the table of shingle counts
+SLICE = 500_000      # bytes of text hashed at once
 COUNTER_PART = 1 << 16  # counters that are added up together
-BLOCK = 400          # documents of a group that one side of a comparison holds
-SUFFIX_BINS = 64
 SMALL_GROUP = 64     # documents sharing a shingle that are filtered before their texts are fetched
 
 WHITE = np.zeros(256, bool)
@@ -79,7 +79,7 @@ def count_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """How many documents' shingles fall into each counter, over all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE):
             for s in shingle_sets(batch["text"], size):
                 np.add.at(counts, counter(s), 1)
         parts = [packed(c) for c in counts.reshape(-1, COUNTER_PART)]
@@ -113,7 +113,7 @@ def prefix_size(n: int, similarity: Fraction) -> int:
 def prefixes(docs: DataFrame, size: int, similarity: Fraction, counts: np.ndarray) -> DataFrame:
     """``doc_id``, ``n`` (set size), its ``bins``, ``signature`` of the whole set and ``prefix`` of every document."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE):
             sets = shingle_sets(batch["text"], size)
             rare = [rare_first(s, counts)[: prefix_size(len(s), similarity)] if len(s) else s for s in sets]
             weights = [np.arange(1, 2 * len(s), 2, dtype=np.uint64) for s in sets]
@@ -129,8 +129,17 @@ def prefixes(docs: DataFrame, size: int, similarity: Fraction, counts: np.ndarra
 
 
 def suffix_bins(shingles: np.ndarray) -> np.ndarray:
-    """Shingles per part of the hash space: sets can't share more than the smaller count of each part."""
-    return np.bincount((shingles & np.uint64(SUFFIX_BINS - 1)).astype(np.int64), minlength=SUFFIX_BINS)
+    """Shingles per part of the hash space: sets can't share more than the smaller count of each part.
+
+    The number of parts is a power of two that grows with the set, so that long unrelated sets differ enough.
+    """
+    parts = 1 << max(3, min(10, (len(shingles) // 16).bit_length()))
+    return np.bincount((shingles & np.uint64(parts - 1)).astype(np.int64), minlength=parts)
+
+
+def folded(bins: np.ndarray, parts: int) -> np.ndarray:
+    """The counts for a smaller power of two of parts."""
+    return bins.reshape(-1, parts).sum(axis=0, dtype=bins.dtype)
 
 
 def needed_overlap(n: np.ndarray, m: np.ndarray, similarity: Fraction) -> np.ndarray:
@@ -138,27 +147,49 @@ def needed_overlap(n: np.ndarray, m: np.ndarray, similarity: Fraction) -> np.nda
     return -(-up * (n + m) // (up + down))
 
 
-def with_possible_partner(groups: DataFrame, similarity: Fraction) -> DataFrame:
-    """Members of small groups that pass the length and suffix filters with some other member."""
+def fits_some(n: np.ndarray, bins: list[np.ndarray], similarity: Fraction) -> np.ndarray:
+    """Which members of a group pass the length and suffix filters with some other member."""
+    fits = np.zeros(len(n), bool)
+    parts = np.array([len(b) for b in bins])
+    for size in np.unique(parts):
+        rows, columns = np.flatnonzero(parts == size), np.flatnonzero(parts >= size)
+        counts = np.stack([folded(bins[c], size) for c in columns])
+        # Counts are kept modulo 256; the shorter way round never exceeds their true difference.
+        apart = counts[np.searchsorted(columns, rows)][:, None] - counts[None]
+        apart = np.minimum(apart, -apart).sum(axis=2, dtype=np.int64)
+        x, y = n[rows][:, None], n[columns][None]
+        needed = needed_overlap(x, y, similarity)
+        pairs = (apart <= x + y - 2 * needed) & (np.minimum(x, y) >= needed) & (rows[:, None] != columns[None])
+        fits[rows] |= pairs.any(axis=1)
+        fits[columns] |= pairs.any(axis=0)
+    return fits
+
+
+def with_possible_partner(joined: DataFrame, sketches: DataFrame, similarity: Fraction) -> DataFrame:
+    """``doc_id`` and ``leader`` of the members of small groups that may be similar to some other member.
+
+    Most small groups share a shingle by chance.  Members without a partner of fitting length go
+    first; what is left is compared by the ``bins`` of ``sketches``, once for groups with equal members.
+    """
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, leaders = [], []
             for leader, group in zip(batch["leader"].to_pylist(), batch["members"].to_pylist()):
-                n = np.array([m["n"] for m in group])
-                bins = np.frombuffer(b"".join([m["bins"] for m in group]), "u1").reshape(len(group), -1)
-                # Bins are counts modulo 256; the shorter way round never exceeds their true difference.
-                apart = bins[:, None] - bins[None]
-                apart = np.minimum(apart, -apart).sum(axis=2, dtype=np.int64)
-                n, m = n[:, None], n[None]
-                fits = (apart <= n + m - 2 * needed_overlap(n, m, similarity)) & (
-                    np.minimum(n, m) >= needed_overlap(n, m, similarity)
-                )
-                np.fill_diagonal(fits, False)
-                chosen = [one["doc_id"] for one, f in zip(group, fits.any(axis=1).tolist()) if f]
-                docs += chosen
-                leaders += [leader] * len(chosen)
+                fits = fits_some(np.array([m["n"] for m in group]), [np.frombuffer(m["bins"], "u1") for m in group], similarity)
+                docs += [m["doc_id"] for m, f in zip(group, fits.tolist()) if f]
+                leaders += [leader] * int(fits.sum())
             yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(leaders, pa.int64())], ["doc_id", "leader"])
 
+    up, down = similarity.numerator, similarity.denominator
+    by_length = F.array_sort(F.collect_list(F.struct("n", "doc_id"))).alias("members")
+    groups = joined.groupBy("token", "leader").agg(by_length).select("leader", F.filter("members", lambda m, i: (
+        F.coalesce(F.get("members", i - 1)["n"] * down >= m["n"] * up, F.lit(False))
+        | F.coalesce(F.get("members", i + 1)["n"] * up <= m["n"] * down, F.lit(False))
+    )).alias("members")).where(F.size("members") > 1).distinct()
+    one = groups.select("leader", F.xxhash64("members").alias("members"), F.explode(F.col("members.doc_id")).alias("doc_id"))
+    groups = one.join(sketches.select("doc_id", "n", "bins"), "doc_id").groupBy("leader", "members").agg(
+        F.collect_list(F.struct("doc_id", "n", "bins")).alias("group")
+    ).select("leader", F.col("group").alias("members"))
     return groups.mapInArrow(choose, "doc_id bigint, leader bigint")
 
 
@@ -178,9 +209,13 @@ class Comparison:
         self.last = np.array([s[p - 1] for s, p in zip(self.sets, self.prefix)])
         self.prefix_tokens = np.concatenate([s[:p] for s, p in zip(self.sets, self.prefix)])
         self.prefix_offsets = np.cumsum(self.prefix) - self.prefix
-        self.bins = np.stack([suffix_bins(s) for s in sets])
+        self.bins = [suffix_bins(s) for s in sets]
         self.mark = np.zeros(len(known), bool)
 
+    def most_shared(self, x: int, y: int) -> int:
+        parts = min(len(self.bins[x]), len(self.bins[y]))
+        return np.minimum(folded(self.bins[x], parts), folded(self.bins[y], parts)).sum()
+
     def similar(self, x: int, others: np.ndarray) -> np.ndarray:
         """Those of ``others`` whose similarity with ``x`` is high enough."""
         n, m = self.sizes[x], self.sizes[others]
@@ -197,7 +232,7 @@ class Comparison:
         rest = np.where(self.last[x] < self.last[others], n - self.prefix[x], m - self.prefix[others])
         fits = (shared > 0) & (shared + rest >= needed)
         # Suffix filter.
-        fits[fits] = np.minimum(self.bins[x], self.bins[others[fits]]).sum(axis=1) >= needed[fits]
+        fits[fits] = [self.most_shared(x, y) for y in others[fits]] >= needed[fits]
         others, needed = others[fits], needed[fits]
         self.mark[self.sets[x]] = True
         overlap = np.array([np.count_nonzero(self.mark[self.sets[y]]) for y in others], np.int64)
@@ -205,33 +240,6 @@ class Comparison:
         return others[overlap >= needed]
 
 
-def group_links(leader: int, sides: tuple[int, int], ids: np.ndarray, side: np.ndarray, leaders: list[list[int]],
-                sets: list[np.ndarray], similarity: Fraction, counts: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect the similar documents of one comparison, as (document, smallest of its component)."""
-    group = Comparison(sets, similarity, counts)
-    bit = {s: 1 << i for i, s in enumerate(sorted({s for own in leaders for s in own if s < leader}))}
-    earlier = np.array([sum(bit[s] for s in own if s < leader) for own in leaders], object)
-    waiting = np.ones(len(ids), bool)
-    links = []
-    for seed in range(len(ids)):
-        if not waiting[seed]:
-            continue
-        waiting[seed] = False
-        component, next_up = [seed], [seed]
-        while next_up:
-            x = next_up.pop()
-            others = np.flatnonzero(waiting & (side != side[x]) if sides[0] != sides[1] else waiting)
-            if earlier[x]:  # pairs that share a smaller leader are compared there
-                others = others[(earlier[others] & earlier[x]) == 0]
-            found = group.similar(x, others)
-            waiting[found] = False
-            component += found.tolist()
-            next_up += found.tolist()
-        smallest = min(ids[component].tolist())
-        links += [(int(ids[y]), smallest) for y in component if ids[y] != smallest]
-    return links
-
-
 def near_duplicates(docs: DataFrame, size: int = 5, similarity: float | str = "0.8") -> DataFrame:
     """Components of documents whose shingle sets have a Jaccard similarity of at least ``similarity``.
 
@@ -248,35 +256,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float | str = "0
         F.first("prefix").alias("prefix"),
     ), "distinct_sets")
 
-    tokens = distinct.select("doc_id", F.explode("prefix").alias("token"))
+    tokens = distinct.select("doc_id", "n", F.explode("prefix").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n_docs")).where("n_docs > 1")
     joined = written(tokens.join(shared, "token"), "joined")
-    # Most small groups share a shingle by chance.
-    small = joined.where(F.col("n_docs") <= SMALL_GROUP).join(distinct.select("doc_id", "n", "bins"), "doc_id")
-    small = small.groupBy("token", "leader").agg(F.collect_list(F.struct("doc_id", "n", "bins")).alias("members"))
+    small = with_possible_partner(joined.where(F.col("n_docs") <= SMALL_GROUP), distinct, similarity)
     large = joined.where(F.col("n_docs") > SMALL_GROUP).select("doc_id", "leader")
-    members = written(with_possible_partner(small, similarity).unionByName(large).distinct(), "members")
-    blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = members.groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    placed = (
-        members.join(blocks, "leader").withColumn("side", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-        .select("doc_id", "leader", "side", other)
-        .withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")}).drop("other")
-    )
-    candidates = own.join(docs, "doc_id").join(placed, "doc_id")
-
-    def compare(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        leader, low, high = (k.as_py() for k in key)
-        group = group.combine_chunks().sort_by("doc_id")
-        links = group_links(
-            leader, (low, high), group["doc_id"].to_numpy(), group["side"].to_numpy(), group["leaders"].to_pylist(),
-            shingle_sets(group["text"].combine_chunks(), size), similarity, counts,
-        )
-        columns = list(zip(*links)) or [[], []]
-        return pa.table({"a": pa.array(columns[0], pa.int64()), "b": pa.array(columns[1], pa.int64())})
-
-    links = written(candidates.groupBy("leader", "low", "high").applyInArrow(compare, "a bigint, b bigint"), "links")
+    members = written(small.unionByName(large).distinct(), "members")
+
+    def comparison(texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        return Comparison(shingle_sets(texts, size), similarity, counts).similar
+
+    links = group_links(members, docs, comparison)
     labels = component_labels(links)
     classes = distinct.select("signature", F.col("doc_id").alias("node")).join(labels, "node", "left").select(
         "signature", F.coalesce("component", "node").alias("component")

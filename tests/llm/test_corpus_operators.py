@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import near_duplicate_removal
-from tessera.llm import decontamination, ngram_join, packing, repeated_bytes, suffix_array, token_files
+from tessera.llm import decontamination, ngram_join, packing, repeated_bytes, similar_groups, suffix_array, token_files
 from tessera.llm.tokenizing import tokenizer_json
 
 
@@ -35,8 +35,8 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
 
 
-@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
-def test_near_duplicates(docs, rows, size, percent):
+def components(rows, size: int, percent: int) -> dict[int, tuple[int, int]]:
+    """Set size and component of every document, by comparing all pairs."""
     sets, component = {}, {i: i for i, _ in rows}
     for i, text in rows:
         w = (text or "").lower().split()
@@ -47,8 +47,21 @@ def test_near_duplicates(docs, rows, size, percent):
             if both and 100 * both >= percent * len(sets[i] | sets[j]) and component[i] != component[j]:
                 low, high = sorted((component[i], component[j]))
                 component = {k: low if c == high else c for k, c in component.items()}
+    return {i: (len(sets[i]), component[i]) for i in sets}
+
+
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_near_duplicates(docs, rows, size, percent):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(docs, size, percent / 100).collect()}
-    assert got == {i: (len(sets[i]), component[i]) for i in sets}
+    assert got == components(rows, size, percent)
+
+
+def test_large_groups_are_compared_in_blocks(docs, rows, monkeypatch):
+    monkeypatch.setattr(similar_groups, "BLOCK", 4)
+    monkeypatch.setattr(similar_groups, "HUB", 2)
+    monkeypatch.setattr(ngram_join, "SMALL_GROUP", 3)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(docs, 3, "0.5").collect()}
+    assert got == components(rows, 3, 50)
 
 
 def test_one_row_per_group_stays_when_ids_repeat(spark):
