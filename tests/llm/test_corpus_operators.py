@@ -109,6 +109,39 @@ def test_edited_passages_are_found(spark):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def fewest_edits(passage: str, text: str) -> int:
+    """Edits between ``passage`` and the part of ``text`` that is most like it."""
+    costs = [0] * (len(text) + 1)
+    for i, c in enumerate(passage):
+        row = [i + 1]
+        for j, d in enumerate(text):
+            row.append(min(costs[j] + (c != d), costs[j + 1] + 1, row[j] + 1))
+        costs = row
+    return min(costs)
+
+
+def test_passages_in_repetitive_texts():
+    r = random.Random(1)
+    for letters in ["-", "-a", "ab", "abcd ", "abcdefgh |-"] * 20:
+        passage = "".join(r.choices(letters, k=9)) * 9
+        passage = passage[: r.randint(20, 80)].strip() + "."
+        near = "".join(r.choice("xyz") if r.random() < 0.05 else c for c in passage if r.random() > 0.02)
+        text = "".join(r.choices(letters, k=r.randint(0, 80))) + near + "".join(r.choices(letters, k=r.randint(0, 80)))
+        index = decontamination.Passages((5,), (passage,))
+        found = decontamination.search(index, [passage[:9], text])
+        assert {f[0] for f in found} == ({1} if fewest_edits(passage, text) <= index.edits[0] else set())
+
+
+def test_text_that_ends_in_a_rule_is_no_match():
+    table = "| name | size |\n|" + "-" * 60 + "|\n| a | 1 | and the rest of the table"
+    assert decontamination.search(decontamination.Passages((1,), (table,)), ["a heading\n" + "-" * 60]) == []
+
+
+def test_short_passages_are_found_as_whole_words():
+    index = decontamination.Passages((1, 2), ("A short one", "b"))
+    assert decontamination.search(index, ["a short\none, a short ones", "bb b."]) == [(0, 1, 0, 11, 0), (1, 2, 3, 4, 0)]
+
+
 def test_packing_is_gapless_and_tight(docs, rows):
     pieces = packing.token_pieces(docs, tokenizer_json("byte_bpe_50k.json"), capacity=128)
     packed = packing.pack(pieces, capacity=128).toPandas().sort_values(["sequence_id", "offset"])
