@@ -1,9 +1,8 @@
 """Encoding whole texts with the ``tokenizers`` library, once per distinct word.
 
 Byte-level and word-end BPE tokenizers never join characters across the places
-where ``CHUNK`` cuts: before white space, and between a Latin word and the
-punctuation after it.  Each distinct chunk is encoded by the library once per
-worker and then looked up.
+where ``CHUNK`` cuts: before white space, and between letters, digits and signs.
+Each distinct chunk is encoded by the library once per worker and then looked up.
 """
 
 from __future__ import annotations
@@ -23,9 +22,15 @@ MAX_CACHED_CHARS = 48
 
 # White space as Unicode defines it, which is what the tokenizers split on.
 WHITE = "\t-\r \x85\xa0  -     　"
+LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+# A combining mark joins the character before it, so a run is cut off only before a plain ASCII character.
 CHUNK = re.compile(
-    rf"[{WHITE}]*(?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[{WHITE}.,;:!?|]|\Z)|[^{WHITE}]+)|[{WHITE}]+"
+    rf"[{WHITE}]*(?:[{LATIN}]++(?=[\x00-@\[-`{{-\x7f{WHITE}]|\Z)"
+    rf"|[0-9]++(?=[\x00-/:-\x7f{WHITE}]|\Z)"
+    rf"|[!-&(-/:-@\[-`{{-~]++(?=[A-Za-z0-9{WHITE}]|\Z)"
+    rf"|[^{WHITE}]+)|[{WHITE}]+"
 )
+PLAIN_WORD = re.compile(rf" ?[{LATIN}]+")
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -68,9 +73,21 @@ class Encoder(RecentWords):
         self.tokenizer = Tokenizer.from_str(spec)
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)", re.I)
+        self.model = self.tokenizer.model
+        # What the tokenizer turns each letter into, and a space before a word, for its model.
+        letters = {c: self.prepared(c) for c in map(chr, range(256)) if PLAIN_WORD.fullmatch(c)}
+        self.letters = str.maketrans(letters | {" ": self.prepared(" a").removesuffix(letters["a"])})
+
+    def prepared(self, text: str) -> str:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
 
     def compute(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        if PLAIN_WORD.fullmatch(text):  # most new words; this skips the library's bookkeeping of offsets
+            ids = [token.id for token in self.model.tokenize(text.translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:

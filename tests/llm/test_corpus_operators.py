@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import near_duplicate_removal
 from tessera.llm import decontamination, ngram_join, packing, repeated_bytes, similar_groups, suffix_array, token_files
-from tessera.llm.tokenizing import tokenizer_json
+from tessera.llm.tokenizing import Encoder, tokenizer_json
 
 
 @pytest.fixture(scope="module")
@@ -161,6 +161,16 @@ def test_token_files_round_trip(spark, docs, rows, scratch):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoder_agrees_with_the_library(name):
+    spec, r = tokenizer_json(name), random.Random(2)
+    library, own = Tokenizer.from_str(spec), Encoder(spec)
+    parts = [*"abZé 1٣9.,'&%<=\n\t_#*-ßÉǆﬁİ中文😀", "'s", "'LL", "\u0338", "\u0301", "\u3000", "  ", " The", "<|endoftext|>"]
+    for _ in range(20_000):
+        text = "".join(r.choices(parts, k=r.randint(1, 12)))
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_wide_values_are_escaped():
     values, lengths = np.array([1, 2**63, 5, 2**60 - 1, 2**60], np.uint64), np.array([2, 3])
     words, offsets, escapes = token_files.encode_ids(values, lengths)
