@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import written
 
 
+def smallest_neighbours(links: DataFrame) -> DataFrame:
+    """``a`` and its smallest ``b`` as ``low``.
+
+    Written, so that a join with it has no aggregate on either side and a node with very many links can be split.
+    """
+    return written(links.groupBy("a").agg(F.min("b").alias("low")), "smallest_neighbours")
+
+
 def component_labels(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, from links (a, b).
 
@@ -19,10 +27,10 @@ def component_labels(links: DataFrame) -> DataFrame:
     while True:
         # Large stars: every larger neighbour of a node links to the node's smallest neighbour.
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+        least = smallest_neighbours(both).withColumn("low", F.least("a", "low"))
         stars = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         # Small stars: a node and its smaller neighbours link to the smallest of them.
-        least = stars.groupBy("a").agg(F.min("b").alias("low"))
+        least = smallest_neighbours(stars)
         stars = stars.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         stars = written(stars.where("a <> b").distinct(), "stars")
         new = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

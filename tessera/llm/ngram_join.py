@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.bytehash import BASE, RangeHashes, mix, packed, text_bytes, unpacked
 from tessera.llm.components import component_labels
-from tessera.llm.similar_groups import group_links
+from tessera.llm.similar_groups import FullSets, group_links, needed_overlap, screened
 from tessera.llm.storage import written
 from tessera.llm.tokenizing import slices
 from tessera.sources.tables import read_table
@@ -75,6 +75,12 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
+def set_hash(shingles: np.ndarray) -> list[int]:
+    """Two hashes that tell sets apart."""
+    weights = np.arange(1, 2 * len(shingles), 2, dtype=np.uint64)
+    return [int(mix(shingles * weights).sum()) >> 1, int(mix(shingles + weights).sum()) >> 1]
+
+
 def count_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """How many documents' shingles fall into each counter, over all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,12 +122,10 @@ def prefixes(docs: DataFrame, size: int, similarity: Fraction, counts: np.ndarra
         for batch in slices(batches, SLICE):
             sets = shingle_sets(batch["text"], size)
             rare = [rare_first(s, counts)[: prefix_size(len(s), similarity)] if len(s) else s for s in sets]
-            weights = [np.arange(1, 2 * len(s), 2, dtype=np.uint64) for s in sets]
-            signatures = [[int(mix(s * w).sum()) >> 1, int(mix(s + w).sum()) >> 1] for s, w in zip(sets, weights)]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([suffix_bins(s).astype("u1").tobytes() for s in sets], pa.binary()),
-                pa.array(signatures, pa.list_(pa.int64())), pa.array([r.view(np.int64) for r in rare], pa.list_(pa.int64())),
+                pa.array([set_hash(s) for s in sets], pa.list_(pa.int64())), pa.array([r.view(np.int64) for r in rare], pa.list_(pa.int64())),
             ], names=["doc_id", "n", "bins", "signature", "prefix"])
 
     schema = "doc_id bigint, n bigint, bins binary, signature array<bigint>, prefix array<bigint>"
@@ -142,11 +146,6 @@ def folded(bins: np.ndarray, parts: int) -> np.ndarray:
     return bins.reshape(-1, parts).sum(axis=0, dtype=bins.dtype)
 
 
-def needed_overlap(n: np.ndarray, m: np.ndarray, similarity: Fraction) -> np.ndarray:
-    up, down = similarity.numerator, similarity.denominator
-    return -(-up * (n + m) // (up + down))
-
-
 def fits_some(n: np.ndarray, bins: list[np.ndarray], similarity: Fraction) -> np.ndarray:
     """Which members of a group pass the length and suffix filters with some other member."""
     fits = np.zeros(len(n), bool)
@@ -165,79 +164,53 @@ def fits_some(n: np.ndarray, bins: list[np.ndarray], similarity: Fraction) -> np
     return fits
 
 
-def with_possible_partner(joined: DataFrame, sketches: DataFrame, similarity: Fraction) -> DataFrame:
+def with_possible_partner(joined: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """``doc_id`` and ``leader`` of the members of small groups that may be similar to some other member.
 
     Most small groups share a shingle by chance.  Members without a partner of fitting length go
-    first; what is left is compared by the ``bins`` of ``sketches``, once for groups with equal members.
+    first; what is left is compared by the ``bins`` of ``sets``, once for groups with equal members.
     """
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            docs, leaders = [], []
-            for leader, group in zip(batch["leader"].to_pylist(), batch["members"].to_pylist()):
-                fits = fits_some(np.array([m["n"] for m in group]), [np.frombuffer(m["bins"], "u1") for m in group], similarity)
-                docs += [m["doc_id"] for m, f in zip(group, fits.tolist()) if f]
-                leaders += [leader] * int(fits.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(leaders, pa.int64())], ["doc_id", "leader"])
-
     up, down = similarity.numerator, similarity.denominator
     by_length = F.array_sort(F.collect_list(F.struct("n", "doc_id"))).alias("members")
     groups = joined.groupBy("token", "leader").agg(by_length).select("leader", F.filter("members", lambda m, i: (
         F.coalesce(F.get("members", i - 1)["n"] * down >= m["n"] * up, F.lit(False))
         | F.coalesce(F.get("members", i + 1)["n"] * up <= m["n"] * down, F.lit(False))
     )).alias("members")).where(F.size("members") > 1).distinct()
-    one = groups.select("leader", F.xxhash64("members").alias("members"), F.explode(F.col("members.doc_id")).alias("doc_id"))
-    groups = one.join(sketches.select("doc_id", "n", "bins"), "doc_id").groupBy("leader", "members").agg(
-        F.collect_list(F.struct("doc_id", "n", "bins")).alias("group")
-    ).select("leader", F.col("group").alias("members"))
-    return groups.mapInArrow(choose, "doc_id bigint, leader bigint")
+    groups = groups.select("leader", F.xxhash64("members").alias("part"), F.explode(F.col("members.doc_id")).alias("doc_id"))
+    return screened(groups, sets.select("doc_id", "n", F.col("bins").alias("sketch")), lambda n, bins: fits_some(n, bins, similarity))
 
 
-class Comparison:
-    """Documents of a group with what the filters need."""
+class Comparison(FullSets):
+    """Exact similarity behind the length, positional and suffix filters."""
 
     def __init__(self, sets: list[np.ndarray], similarity: Fraction, counts: np.ndarray):
-        self.similarity = similarity
-        self.sizes = np.array([len(s) for s in sets])
-        self.offsets = np.cumsum(self.sizes) - self.sizes
-        known, local = np.unique(np.concatenate(sets), return_inverse=True)
+        super().__init__(sets, similarity)
         # Numbered from rare to common, so that sorted numbers are in the order of the prefixes.
-        rank = np.empty(len(known), np.int64)
-        rank[np.argsort(counts[counter(known)], kind="stable")] = np.arange(len(known))
-        self.sets = [np.sort(x) for x in np.split(rank[local], np.cumsum(self.sizes)[:-1])]
+        rank = np.empty(len(self.known), np.int64)
+        rank[np.argsort(counts[counter(self.known)], kind="stable")] = np.arange(len(rank))
+        self.sets = [np.sort(rank[s]) for s in self.sets]
         self.prefix = np.array([prefix_size(n, similarity) for n in self.sizes])
         self.last = np.array([s[p - 1] for s, p in zip(self.sets, self.prefix)])
         self.prefix_tokens = np.concatenate([s[:p] for s, p in zip(self.sets, self.prefix)])
         self.prefix_offsets = np.cumsum(self.prefix) - self.prefix
         self.bins = [suffix_bins(s) for s in sets]
-        self.mark = np.zeros(len(known), bool)
 
     def most_shared(self, x: int, y: int) -> int:
         parts = min(len(self.bins[x]), len(self.bins[y]))
         return np.minimum(folded(self.bins[x], parts), folded(self.bins[y], parts)).sum()
 
     def similar(self, x: int, others: np.ndarray) -> np.ndarray:
-        """Those of ``others`` whose similarity with ``x`` is high enough."""
         n, m = self.sizes[x], self.sizes[others]
-        up, down = self.similarity.numerator, self.similarity.denominator
-        others = others[(down * m >= up * n) & (down * n >= up * m)]  # length filter
-        if not len(others):
-            return others
-        m = self.sizes[others]
         needed = needed_overlap(n, m, self.similarity)
         # Positional filter: what the prefixes share, plus all that can follow the earlier prefix end.
         self.mark[self.sets[x][: self.prefix[x]]] = True
         shared = np.add.reduceat(self.mark[self.prefix_tokens], self.prefix_offsets, dtype=np.int64)[others]
         self.mark[self.sets[x]] = False
         rest = np.where(self.last[x] < self.last[others], n - self.prefix[x], m - self.prefix[others])
-        fits = (shared > 0) & (shared + rest >= needed)
+        fits = (np.minimum(n, m) >= needed) & (shared > 0) & (shared + rest >= needed)
         # Suffix filter.
         fits[fits] = [self.most_shared(x, y) for y in others[fits]] >= needed[fits]
-        others, needed = others[fits], needed[fits]
-        self.mark[self.sets[x]] = True
-        overlap = np.array([np.count_nonzero(self.mark[self.sets[y]]) for y in others], np.int64)
-        self.mark[self.sets[x]] = False
-        return others[overlap >= needed]
+        return super().similar(x, others[fits])
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, similarity: float | str = "0.8") -> DataFrame:

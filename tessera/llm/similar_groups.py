@@ -8,7 +8,8 @@ not yet in the group's largest component, are compared with all members, block b
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,53 @@ FILTER_WORDS = 1 << 18  # 64-bit words of the filter that picks texts before the
 BOTH, ROW, COLUMN = 0, 1, 2
 
 
+def needed_overlap(n: np.ndarray, m: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """What sets of these sizes must share for a Jaccard similarity of ``similarity``."""
+    up, down = similarity.numerator, similarity.denominator
+    return -(-up * (n + m) // (up + down))
+
+
+class FullSets:
+    """Exact similarity of the shingle sets of one task."""
+
+    def __init__(self, sets: list[np.ndarray], similarity: Fraction):
+        self.similarity = similarity
+        self.sizes = np.array([len(s) for s in sets])
+        self.known, local = np.unique(np.concatenate(sets), return_inverse=True)
+        self.sets = np.split(local, np.cumsum(self.sizes)[:-1])
+        self.mark = np.zeros(len(self.known), bool)
+
+    def similar(self, x: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` whose similarity with ``x`` is high enough."""
+        needed = needed_overlap(self.sizes[x], self.sizes[others], self.similarity)
+        fits = np.minimum(self.sizes[x], self.sizes[others]) >= needed
+        others, needed = others[fits], needed[fits]
+        self.mark[self.sets[x]] = True
+        overlap = np.array([np.count_nonzero(self.mark[self.sets[y]]) for y in others], np.int64)
+        self.mark[self.sets[x]] = False
+        return others[overlap >= needed]
+
+
+def screened(groups: DataFrame, sketches: DataFrame, fits: Callable[[np.ndarray, list[np.ndarray]], np.ndarray]) -> DataFrame:
+    """Distinct ``doc_id`` and ``leader`` of the members of small groups that may be similar to some other member.
+
+    ``groups`` has (leader, part, doc_id), a group being one part of a leader; ``sketches`` has
+    (doc_id, n, sketch).  ``fits(n, sketches)`` tells which members of one group stay.
+    """
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, leaders = [], []
+            for leader, group in zip(batch["leader"].to_pylist(), batch["members"].to_pylist()):
+                kept = fits(np.array([m["n"] for m in group]), [np.frombuffer(m["sketch"], "u1") for m in group]).tolist()
+                docs += [m["doc_id"] for m, k in zip(group, kept) if k]
+                leaders += [leader] * sum(kept)
+            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(leaders, pa.int64())], ["doc_id", "leader"])
+
+    members = F.collect_list(F.struct("doc_id", "n", "sketch")).alias("members")
+    groups = groups.join(sketches, "doc_id").groupBy("leader", "part").agg(members).select("leader", "members")
+    return groups.mapInArrow(choose, "doc_id bigint, leader bigint").distinct()
+
+
 def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose ``doc_id`` may be in ``ids``: all that are, and few others.
 

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import near_duplicate_removal
-from tessera.llm import decontamination, ngram_join, packing, repeated_bytes, similar_groups, suffix_array, token_files
+from tessera.llm import decontamination, minhash, ngram_join, packing, repeated_bytes, similar_groups, suffix_array, token_files
 from tessera.llm.tokenizing import Encoder, tokenizer_json
 
 
@@ -64,6 +64,24 @@ def test_large_groups_are_compared_in_blocks(docs, rows, monkeypatch):
     assert got == components(rows, 3, 50)
 
 
+@pytest.mark.parametrize("size, percent, small_group", [(3, 85, 64), (5, 80, 64), (3, 85, 2)])
+def test_minhash_duplicates(docs, rows, monkeypatch, size, percent, small_group):
+    monkeypatch.setattr(minhash, "SMALL_GROUP", small_group)
+    monkeypatch.setattr(similar_groups, "BLOCK", 2 * small_group)
+    got = minhash.minhash_duplicates(docs, size, percent / 100).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == components(rows, size, percent)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in got)
+    assert minhash.minhash_duplicates(docs.limit(0)).count() == 0
+
+
+def test_minima_agree_as_often_as_sets():
+    r = np.random.default_rng(1)
+    a, b = r.integers(0, 2**63, (2, 300)).astype(np.uint64)
+    shared = [np.concatenate([a, b[:30]]), np.concatenate([a, b[30:60]])]
+    lows = minhash.minima(shared * 2)
+    assert (lows[:2] == lows[2:]).all() and abs((lows[0] == lows[1]).mean() - 300 / 360) < 0.1
+
+
 def test_one_row_per_group_stays_when_ids_repeat(spark):
     copied, unique, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
     rows = [(5, copied), (5, copied), (7, unique), (7, f"{copied} end"), (3, f"{other} end"), (9, other)]
