@@ -43,6 +43,26 @@ class RangeHashes:
         return mix((self.sums[ends] - self.sums[starts]) * powers(INVERSE, self.size)[starts])
 
 
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
+
+def word_hashes(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of all texts, A-Z lower-cased, and where the words of each text begin.
+
+    Words are the longest runs of the bytes for which ``in_word`` is true.
+    """
+    data, offsets = text_bytes(texts)
+    word = np.append(in_word[data], False)
+    before = np.append(False, word[:-1])
+    before[offsets] = False
+    starts = np.flatnonzero(word & ~before)
+    after = word.copy()
+    after[offsets] = False
+    ends = np.flatnonzero(word[:-1] & ~after[1:]) + 1
+    return RangeHashes(LOWER[data]).of(starts, ends), np.searchsorted(starts, offsets)
+
+
 def packed(values: np.ndarray) -> bytes:
     return pa.compress(np.ascontiguousarray(values).tobytes(), "zstd", asbytes=True) if len(values) else b""
 

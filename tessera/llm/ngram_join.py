@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.bytehash import BASE, RangeHashes, mix, packed, text_bytes, unpacked
+from tessera.llm.bytehash import BASE, mix, packed, unpacked, word_hashes
 from tessera.llm.components import component_labels
 from tessera.llm.similar_groups import FullSets, group_links, needed_overlap, screened
 from tessera.llm.storage import written
@@ -33,10 +33,8 @@ SLICE = 500_000      # bytes of text hashed at once
 COUNTER_PART = 1 << 16  # counters that are added up together
 SMALL_GROUP = 64     # documents sharing a shingle that are filtered before their texts are fetched
 
-WHITE = np.zeros(256, bool)
-WHITE[[32, 9, 10, 11, 12, 13]] = True
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
+WORD = np.ones(256, bool)  # bytes of words: all but ASCII white space
+WORD[[32, 9, 10, 11, 12, 13]] = False
 
 
 def join(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -50,16 +48,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     Words are runs without ASCII white space, with A-Z lower-cased.  A text with fewer
     words has its whole sequence as one shingle, one without words none.
     """
-    data, offsets = text_bytes(texts)
-    word = np.append(~WHITE[data], False)
-    before = np.append(False, word[:-1])
-    before[offsets] = False
-    starts = np.flatnonzero(word & ~before)
-    after = word.copy()
-    after[offsets] = False
-    ends = np.flatnonzero(word[:-1] & ~after[1:]) + 1
-    words = RangeHashes(LOWER[data]).of(starts, ends)
-    limits = np.searchsorted(starts, offsets)
+    words, limits = word_hashes(texts, WORD)
     shingles = words[: max(0, len(words) - size + 1)].copy()
     for k in range(1, size):
         shingles = join(shingles, words[k : k + len(shingles)])
