@@ -105,9 +105,11 @@ def hub_tasks(large: DataFrame) -> DataFrame:
 
 def tasks(members: DataFrame) -> DataFrame:
     """Small groups whole; of larger ones, blocks of outsiders against blocks of all members."""
+    # Written, so that the join below has no aggregate on either side and can split a large group.
     counts = members.groupBy("leader", "label").agg(F.count("*").alias("n")).groupBy("leader").agg(
         F.sum("n").alias("n_docs"), F.max(F.struct("n", "label")).alias("most")
     ).where("most.n < n_docs")
+    counts = written(counts, "group_sizes")
     placed = members.join(
         counts.select("leader", "n_docs", (F.col("n_docs") - F.col("most.n")).alias("n_out"), F.col("most.label").alias("main")), "leader"
     )
