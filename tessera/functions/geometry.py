@@ -58,13 +58,18 @@ def wkt_part_starts(wkt: Column) -> Column:
     return F.transform(F.regexp_extract_all(wkt, F.lit(_RING_PATTERN), 1), lambda m: m == "(")
 
 
+def is_finite(v: Column) -> Column:
+    """Neither null nor NaN nor infinite."""
+    return F.coalesce(F.abs(v) < float("inf"), F.lit(False))  # NaN compares as larger than any number
+
+
 def rings_valid(kind: Column, rings: Column, starts: Column) -> Column:
-    """A POLYGON or MULTIPOLYGON whose rings all parse, are closed and have 4+ vertices."""
+    """A POLYGON or MULTIPOLYGON whose rings all parse, are finite and closed and have 4+ vertices."""
 
     def ring_ok(r: Column) -> Column:
         return (
             (F.size(r) >= 4)
-            & F.forall(r, lambda v: v.isNotNull() & v["x"].isNotNull() & v["y"].isNotNull())
+            & F.forall(r, lambda v: v.isNotNull() & is_finite(v["x"]) & is_finite(v["y"]))
             & (F.get(r, 0) == F.get(r, F.size(r) - 1))
         )
 
@@ -126,6 +131,14 @@ def polygon_area(rings: Column, starts: Column) -> Column:
     return F.aggregate(signed, F.lit(0.0), lambda acc, a: acc + a)
 
 
+def edge_distance(e: Column, px: Column, py: Column) -> Column:
+    """Distance of point ``(px, py)`` to the nearest point of edge ``e``."""
+    dx, dy = e["bx"] - e["ax"], e["by"] - e["ay"]
+    along = F.coalesce(F.try_divide((px - e["ax"]) * dx + (py - e["ay"]) * dy, dx * dx + dy * dy), F.lit(0.0))
+    t = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+    return F.hypot(e["ax"] + t * dx - px, e["ay"] + t * dy - py)
+
+
 def edges_near(cell_edges: Column, y_lo: Column, y_hi: Column, x_lo: Column, margin: Column) -> Column:
     """Edges a rightward ray from a point of the cell could touch or cross.
 

@@ -19,8 +19,12 @@ def utc_hour_start(ts: Column) -> Column:
     return F.timestamp_seconds(hours * 3600)
 
 
+def utc_date(ts: Column) -> Column:
+    """``ts``'s UTC calendar date."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(_SECONDS_PER_DAY)).cast("int"))
+
+
 def utc_month_start(ts: Column) -> Column:
     """Midnight UTC on the first day of ``ts``'s UTC calendar month."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(_SECONDS_PER_DAY)).cast("int"))
-    first = F.trunc(day, "month")
+    first = F.trunc(utc_date(ts), "month")
     return F.timestamp_seconds(F.unix_date(first).cast("long") * _SECONDS_PER_DAY)

@@ -8,7 +8,7 @@ broadcast or by shuffle, and an exact even-odd test decides containment.
 
 Cell schemes:
 
-* ``grid``  - uniform square cells (a quadtree level),
+* ``grid``  - square cells; a district much wider than most gets cells twice, four times, ... as wide,
 * ``tiles`` - quantile tiles of the location distribution, cut on x and then on
   y within each strip (sort-tile-recursive), so busy areas get small tiles,
 * ``strips`` - horizontal bands only, the simplest scheme.
@@ -25,11 +25,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
-from tessera.functions.timefns import utc_hour_start
+from tessera.functions.timefns import utc_date, utc_hour_start
+from tessera.session import shared_dir
 
 # Join strategies written by the district counting job: (scheme, plan).
 STRATEGIES = {
@@ -44,7 +45,12 @@ STRATEGIES = {
 DEFAULT_STRATEGY = "grid_broadcast"
 
 # Upper bound on edges (summed over district cells) that may be broadcast.
-MAX_BROADCAST_EDGES = 20_000_000
+MAX_BROADCAST_EDGES = 2_000_000
+
+# Grid cells along a district's longer side; beyond this its cells double in width.
+MAX_CELLS_PER_SIDE = 64
+
+LEVELS = 4096  # more than the doublings between any two numbers
 
 EDGE_ARRAY = "array<struct<ax:double,ay:double,bx:double,by:double>>"
 
@@ -117,16 +123,31 @@ def district_areas(polygons: DataFrame) -> DataFrame:
 
 @dataclass
 class CellScheme:
-    """How points and districts are keyed to cells ``(cx, cy)``."""
+    """How points and districts are keyed to cells ``(cx, cy)``.
+
+    A grid may have cells of several sizes, ``size`` times a power of two.  ``levels`` lists
+    the powers in use; ``cx`` then also tells cells of different levels apart.
+    """
 
     kind: str
     size: float = 0.0
+    levels: tuple[int, ...] = (0,)
     x_cuts: list[float] | None = None
     y_cuts: list[list[float]] | None = None
 
-    def point_cell(self, x: Column, y: Column) -> tuple[Column, Column]:
+    def keyed(self, points: DataFrame) -> DataFrame:
+        """``points`` with the ``cx`` and ``cy`` of their cell, one row for each level of a grid."""
         if self.kind == "grid":
-            return F.floor(x / self.size), F.floor(y / self.size)
+            def cell(level: int) -> Column:
+                size = self.size * 2**level
+                return F.struct((F.floor(F.col("x") / size) * LEVELS + level).alias("cx"), F.floor(F.col("y") / size).alias("cy"))
+
+            cells = F.explode(F.array(*[cell(level) for level in self.levels])) if len(self.levels) > 1 else cell(self.levels[0])
+            return points.withColumn("cell", cells).select(*points.columns, "cell.cx", "cell.cy")
+        cx, cy = self.point_cell(F.col("x"), F.col("y"))
+        return points.withColumn("cx", cx).withColumn("cy", cy)
+
+    def point_cell(self, x: Column, y: Column) -> tuple[Column, Column]:
         if self.kind == "strips":
             return F.lit(0).cast("long"), F.floor(y / self.size)
         strip = _rank_in(F.lit(self.x_cuts), x)
@@ -148,8 +169,10 @@ class CellScheme:
             .select("district_id", "xmin", "ymin", "xmax", "ymax", "edges")
         )
         if self.kind in ("grid", "strips"):
-            s = self.size
+            s = F.lit(self.size)
             if self.kind == "grid":
+                d = d.withColumn("level", grid_level(self.size))
+                s = self.size * F.pow(F.lit(2.0), F.col("level"))
                 d = d.withColumn("cx", F.explode(F.sequence(F.floor(F.col("xmin") / s), F.floor(F.col("xmax") / s))))
                 x_lo, x_hi = F.col("cx") * s, (F.col("cx") + 1) * s
             else:
@@ -173,8 +196,9 @@ class CellScheme:
         span = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"), F.lit(1.0))
         margin = span * 1e-6
         # The part of the cell inside the district's box, widened by the margin.
+        key = F.col("cx") * LEVELS + F.col("level") if self.kind == "grid" else F.col("cx")
         bounded = d.select(
-            "district_id", "cx", "cy", "xmin", "ymin", "xmax", "ymax", "edges",
+            "district_id", key.alias("cx"), "cy", "xmin", "ymin", "xmax", "ymax", "edges",
             (F.greatest(x_lo, F.col("xmin")) - margin).alias("rx0"),
             (F.least(x_hi, F.col("xmax")) + margin).alias("rx1"),
             (F.greatest(y_lo, F.col("ymin")) - margin).alias("ry0"),
@@ -206,13 +230,21 @@ def _rank_in(cuts: Column, v: Column) -> Column:
     return F.size(F.filter(cuts, lambda c: c <= v)).cast("long")
 
 
+def grid_level(size: float) -> Column:
+    """By how many doublings of ``size`` a district's cells grow so that few enough cover it."""
+    width = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+    return F.greatest(F.lit(0), F.ceil(F.log2(width / (size * MAX_CELLS_PER_SIDE)))).cast("int")
+
+
 def grid_scheme(polygons: DataFrame, cells_per_side: int = 8) -> CellScheme:
-    """Uniform cells about an eighth of a typical district's width."""
+    """Cells about an eighth of a typical district's width, and larger ones where districts need them."""
     stats = polygons.agg(
         F.percentile_approx(F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")), 0.5).alias("w")
     ).first()
     width = stats["w"] if stats and stats["w"] else 1.0
-    return CellScheme("grid", size=max(float(width) / cells_per_side, 1e-9))
+    size = max(float(width) / cells_per_side, 1e-9)
+    levels = polygons.select(F.coalesce(grid_level(size), F.lit(0)).alias("level")).distinct().collect()  # one row per doubling
+    return CellScheme("grid", size=size, levels=tuple(sorted(r["level"] for r in levels)) or (0,))
 
 
 def strip_scheme(polygons: DataFrame, strips_per_district: int = 16) -> CellScheme:
@@ -258,7 +290,7 @@ def make_scheme(kind: str, polygons: DataFrame, points: DataFrame) -> CellScheme
 def _cells_per_district(scheme: CellScheme) -> Column:
     """An upper bound on the cells a district's box touches under ``scheme``."""
     if scheme.kind == "grid":
-        s = scheme.size
+        s = scheme.size * F.pow(F.lit(2.0), grid_level(scheme.size))
         nx = F.floor(F.col("xmax") / s) - F.floor(F.col("xmin") / s) + 1
         ny = F.floor(F.col("ymax") / s) - F.floor(F.col("ymin") / s) + 1
         return nx * ny
@@ -293,8 +325,7 @@ def candidate_pairs(
     kind, plan = STRATEGIES[strategy]
     scheme = scheme or make_scheme(kind, polygons, points)
     cells = scheme.district_cells(polygons)
-    cx, cy = scheme.point_cell(F.col("x"), F.col("y"))
-    keyed = points.withColumn("cx", cx).withColumn("cy", cy)
+    keyed = scheme.keyed(points)
     n = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if plan == "broadcast" and broadcast_ok(polygons, scheme, max_broadcast_edges):
         # Locations are few bytes but each costs an exact test: spread them over
@@ -342,6 +373,126 @@ def unmatched_posts(points: DataFrame, polygons: DataFrame, strategy: str = DEFA
     )
 
 
+# ---------------------------------------------------------------------------
+# Nearest district
+# ---------------------------------------------------------------------------
+
+RUN_EDGES = 16      # neighbouring edges of a ring that share a bounding box
+TOLERANCE = 1e-6    # distances in metres that count as equal
+
+
+def edge_runs(polygons: DataFrame) -> DataFrame:
+    """``district_id``, ``run`` (up to ``RUN_EDGES`` edges in a row) and its box ``x0, y0, x1, y1``."""
+    rings = polygons.select("district_id", F.explode("rings").alias("ring")).select(
+        "district_id", G.edges(F.array("ring")).alias("edges")
+    )
+    starts = F.explode(F.sequence(F.lit(1), F.size("edges"), F.lit(RUN_EDGES)))
+    runs = rings.withColumn("start", starts).select("district_id", F.slice("edges", F.col("start"), F.lit(RUN_EDGES)).alias("run"))
+    ends = lambda a, b: F.concat(F.transform("run", lambda e: e[a]), F.transform("run", lambda e: e[b]))
+    return runs.select(
+        "*", F.array_min(ends("ax", "bx")).alias("x0"), F.array_min(ends("ay", "by")).alias("y0"),
+        F.array_max(ends("ax", "bx")).alias("x1"), F.array_max(ends("ay", "by")).alias("y1"),
+    )
+
+
+def nearest_within(points: DataFrame, runs: DataFrame, reach: float) -> DataFrame:
+    """``x, y, distance, district_id`` of the nearest district of every point that has one within ``reach``.
+
+    Runs are keyed to all square cells of width ``reach`` that lie within ``reach`` of their box, so
+    a point finds every edge that near in its own cell.  Boxes rule most runs out before edges are measured.
+    """
+    first = lambda low: F.floor((F.col(low) - reach) / reach)
+    last = lambda high: F.floor((F.col(high) + reach) / reach)
+    cells = runs.withColumn("cx", F.explode(F.sequence(first("x0"), last("x1")))).withColumn(
+        "cy", F.explode(F.sequence(first("y0"), last("y1")))
+    )
+    found = points.select("x", "y", F.floor(F.col("x") / reach).alias("cx"), F.floor(F.col("y") / reach).alias("cy")).join(cells, ["cx", "cy"])
+    x, y, zero = F.col("x"), F.col("y"), F.lit(0.0)
+    nearest = F.hypot(F.greatest(F.col("x0") - x, x - F.col("x1"), zero), F.greatest(F.col("y0") - y, y - F.col("y1"), zero))
+    farthest = F.hypot(F.greatest(x - F.col("x0"), F.col("x1") - x), F.greatest(y - F.col("y0"), F.col("y1") - y))
+    here = Window.partitionBy("x", "y")
+    possible = found.withColumn("nearest", nearest).where(F.col("nearest") <= reach).withColumn("bound", F.min(farthest).over(here))
+    measured = possible.where(F.col("nearest") <= F.col("bound") + TOLERANCE).select(
+        "x", "y", "district_id", F.array_min(F.transform("run", lambda e: G.edge_distance(e, x, y))).alias("d")
+    )
+    closest = measured.withColumn("distance", F.min("d").over(here)).where(F.col("d") <= F.col("distance") + TOLERANCE)
+    return closest.where(F.col("distance") <= reach - TOLERANCE).groupBy("x", "y").agg(
+        F.min("distance").alias("distance"), F.min("district_id").alias("district_id")
+    )
+
+
+def nearest_districts(points: DataFrame, polygons: DataFrame) -> DataFrame:
+    """``x, y, weight, district_id, distance``: the district whose edges are nearest to each location.
+
+    The search widens in steps and goes on only for locations that have found nothing; the last
+    step reaches from any location to any district.  Distances within ``TOLERANCE`` count as equal,
+    and the smallest id wins.  Without a finite location or a district, both are null.
+    """
+    shared_dir(points.sparkSession)
+    runs = edge_runs(polygons).checkpoint()
+    finite = G.is_finite(F.col("x")) & G.is_finite(F.col("y"))
+    far = points.where(finite).agg(F.max(F.greatest(F.abs("x"), F.abs("y")))).first()[0]
+    extent = polygons.agg(F.max(F.greatest(*[F.abs(c) for c in ("xmin", "ymin", "xmax", "ymax")]))).first()[0]
+    left, found = points.where(finite).select("x", "y").checkpoint(), None
+    if far is not None and extent is not None:
+        all_of_it = max(3.0 * (far + extent), 1.0)
+        reach = min(grid_scheme(polygons).size, all_of_it)
+        while True:
+            near = nearest_within(left, runs, reach).checkpoint()
+            found = near if found is None else found.unionByName(near)
+            if reach == all_of_it:
+                break
+            left = left.join(near, ["x", "y"], "left_anti").checkpoint()
+            if left.isEmpty():
+                break
+            reach = reach * 8 if reach * 8 < extent else all_of_it
+    if found is None:
+        return points.select("x", "y", "weight", F.lit(None).cast("long").alias("district_id"), F.lit(None).cast("double").alias("distance"))
+    distance = F.when(F.col("distance") < TOLERANCE, F.lit(0.0)).otherwise(F.col("distance"))
+    return points.join(found, ["x", "y"], "left").select("x", "y", "weight", "district_id", distance.alias("distance"))
+
+
+# ---------------------------------------------------------------------------
+# Summaries over time and space
+# ---------------------------------------------------------------------------
+
+
+def posts_per_day(posts: DataFrame) -> DataFrame:
+    """``x, y, day, n``: posts with a position per location and UTC date."""
+    usable = posts.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return usable.groupBy("x", "y", utc_date(F.col("posted_at")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def district_coverage(posts: DataFrame, matches: DataFrame) -> DataFrame:
+    """``day, n_posts, n_covered, share``: posts per day, and those inside at least one district."""
+    covered = matches.select("x", "y").distinct().withColumn("covered", F.lit(1))
+    daily = posts_per_day(posts).join(covered, ["x", "y"], "left").groupBy("day").agg(
+        F.sum("n").alias("n_posts"), F.sum(F.col("n") * F.coalesce("covered", F.lit(0))).alias("n_covered")
+    )
+    return daily.select("*", (F.col("n_covered") / F.col("n_posts")).alias("share"))
+
+
+def district_daily_trend(posts: DataFrame, matches: DataFrame, polygons: DataFrame, days: int = 7) -> DataFrame:
+    """``district_id, day, n_posts, usual, deviation, z``: each day against the ``days`` before it.
+
+    Every district has every date from the first to the last post.  A district's first ``days``
+    dates have no ``usual``, and a constant week has no ``z``.
+    """
+    daily = posts_per_day(posts)
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    calendar = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    counted = daily.join(matches.select("x", "y", "district_id"), ["x", "y"]).groupBy("district_id", "day").agg(F.sum("n").alias("n"))
+    complete = polygons.select("district_id", calendar.alias("day")).join(counted, ["district_id", "day"], "left").select(
+        "district_id", "day", F.coalesce("n", F.lit(0)).alias("n_posts")
+    )
+    before = Window.partitionBy("district_id").orderBy("day").rowsBetween(-days, -1)
+    whole = F.count(F.lit(1)).over(before) == days
+    return complete.select(
+        "*", F.when(whole, F.avg("n_posts").over(before)).alias("usual"),
+        F.when(whole, F.stddev_samp("n_posts").over(before)).alias("deviation"),
+    ).select("*", F.try_divide(F.col("n_posts") - F.col("usual"), F.col("deviation")).alias("z"))
+
+
 def district_post_density(counts: DataFrame, areas: DataFrame) -> DataFrame:
     """Posts per square kilometre for every valid district (0 posts when none matched)."""
     joined = areas.join(counts, "district_id", "left")
