@@ -8,9 +8,11 @@ one row per partition before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.merged import MergedTable
+
 # Valid ratings are half stars on this closed range.
 MIN_RATING = 0.5
 MAX_RATING = 5.0
@@ -53,6 +55,36 @@ def current_ratings(events: DataFrame) -> DataFrame:
     return latest_per_key(valid, ["user_id", "film_id"])
 
 
+CURRENT_SCHEMA = "user_id bigint, film_id bigint, rating double, rated_at timestamp"
+HISTORY_SCHEMA = "user_id bigint, film_id bigint, rating double, valid_from timestamp, valid_to timestamp"
+
+
+def current_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table at ``path`` of each user's latest rating of each film."""
+    return MergedTable(spark, path, CURRENT_SCHEMA, lambda rows: latest_per_key(rows, ["user_id", "film_id"]))
+
+
+def rating_periods(rows: DataFrame) -> DataFrame:
+    """Every rating with the period it was current, from ratings with a ``valid_from``.
+
+    A rating ends where the user's next one of that film begins, so a late one splits the period
+    it falls in.  Of several at one moment the largest counts.
+    """
+    moments = rows.groupBy("user_id", "film_id", "valid_from").agg(F.max("rating").alias("rating"))
+    following = Window.partitionBy("user_id", "film_id").orderBy("valid_from")
+    return moments.select("user_id", "film_id", "rating", "valid_from", F.lead("valid_from").over(following).alias("valid_to"))
+
+
+def history_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table at ``path`` of all ratings and their periods."""
+    return MergedTable(spark, path, HISTORY_SCHEMA, rating_periods)
+
+
+def as_history(valid: DataFrame) -> DataFrame:
+    """Valid rating events as rows to merge into a history table."""
+    return valid.select("user_id", "film_id", "rating", F.col("rated_at").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
+
+
 def rated_films(current: DataFrame, films: DataFrame) -> DataFrame:
     """Current ratings of catalogued films with title and genres attached."""
     return current.join(films.select("film_id", "title", "genres"), "film_id").select(

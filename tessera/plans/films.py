@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as R
-from tessera.session import work_path
+from tessera.session import fresh_path, work_path
 from tessera.sources import tables
 from tessera.sources.sinks import write_csv, write_quarantine, write_single_csv
 
@@ -21,12 +21,26 @@ def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.current_ratings(tables.film_ratings(spark, tables_dir))
 
 
-def current_ratings(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Latest valid rating per (user, film); invalid events are written to quarantine."""
-    events = tables.film_ratings(spark, tables_dir)
-    valid, rejected = R.split_valid_ratings(events)
+def current_ratings(
+    spark: SparkSession, tables_dir: str, quarantine_path: str | None = None, table_path: str | None = None
+) -> DataFrame:
+    """Latest valid rating per (user, film); invalid events are written to quarantine.
+
+    The events are merged into the table at ``table_path``, by default a new one.
+    """
+    valid, rejected = R.split_valid_ratings(tables.film_ratings(spark, tables_dir))
     write_quarantine(rejected, quarantine_path or work_path(spark, "quarantine", "film_ratings"))
-    return R.latest_per_key(valid, ["user_id", "film_id"])
+    table = R.current_table(spark, table_path or fresh_path(spark, "merged", "current_ratings"))
+    table.merge(valid)
+    return table.read()
+
+
+def rating_history(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every valid rating with the period it was current, merged into the table at ``table_path``, by default a new one."""
+    valid, _ = R.split_valid_ratings(tables.film_ratings(spark, tables_dir))
+    table = R.history_table(spark, table_path or fresh_path(spark, "merged", "rating_history"))
+    table.merge(R.as_history(valid))
+    return table.read()
 
 
 def rated_films(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,6 +147,12 @@ current_ratings AS (
 
 CURRENT_RATINGS_SQL = f"WITH {CURRENT_RATINGS_CTE} SELECT * FROM current_ratings"
 
+RATING_HISTORY_SQL = """
+WITH moments AS (
+  SELECT user_id, film_id, max(rating) AS rating, rated_at AS valid_from FROM film_ratings
+  WHERE rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2) GROUP BY user_id, film_id, rated_at)
+SELECT *, lead(valid_from) OVER (PARTITION BY user_id, film_id ORDER BY valid_from) AS valid_to FROM moments"""
+
 RATED_FILMS_SQL = f"""WITH {CURRENT_RATINGS_CTE}
 SELECT c.user_id, c.film_id, f.title, f.genres, c.rating
 FROM current_ratings c JOIN films f USING (film_id)"""

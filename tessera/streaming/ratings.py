@@ -1,11 +1,8 @@
 """Streaming rating merges: current ratings and running counts per film.
 
-``upsert_current_ratings`` keeps no streaming state.  Each micro-batch is
-reduced to its latest rating per (user, film) and written to the change log
-as partition ``epoch=<batch id>`` with overwrite, so a batch replayed after a
-restart replaces its own earlier attempt.  The current table is the latest
-entry per key over the log, and because "latest" is a maximum, merging is
-order-independent: late-arriving older ratings never win.
+``upsert_current_ratings`` keeps no streaming state.  Each micro-batch is merged into a table
+that records the last batch, so a batch replayed after a restart changes nothing.  Because
+"latest" is a maximum, merging is order-independent: late-arriving older ratings never win.
 """
 
 from __future__ import annotations
@@ -17,35 +14,29 @@ from tessera.operators import ratings as R
 from tessera.streaming.sources import read_parquet_stream, run_available
 
 
-def _merge_batch(log_path: str, quarantine_path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        valid, rejected = R.split_valid_ratings(batch)
-        R.latest_per_key(valid, ["user_id", "film_id"]).write.mode("overwrite").parquet(
-            f"{log_path}/epoch={epoch_id}"
-        )
-        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
-
-    return write
-
-
-def read_current(spark: SparkSession, log_path: str) -> DataFrame:
-    """The current table: latest rating per (user, film) over every merged batch."""
-    log = spark.read.schema("user_id bigint, film_id bigint, rating double, rated_at timestamp").parquet(log_path)
-    return R.latest_per_key(log, ["user_id", "film_id"])
-
-
 def upsert_current_ratings(
-    spark: SparkSession, ratings_path: str, log_path: str, quarantine_path: str, checkpoint: str,
+    spark: SparkSession, ratings_path: str, current_path: str, quarantine_path: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Merge a stream of rating events into the current-ratings table and return it."""
+    """Merge a stream of rating events into the current-ratings table and return it.
+
+    Invalid rows of each batch are written to a folder of their own under ``quarantine_path``.
+    A table belongs to one checkpoint, whose batch ids it records.
+    """
+    table = R.current_table(spark, current_path)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        valid, rejected = R.split_valid_ratings(batch)
+        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        table.merge(valid, batch_id)
+
     events = read_parquet_stream(spark, ratings_path, max_files_per_trigger)
     query = (
-        events.writeStream.foreachBatch(_merge_batch(log_path, quarantine_path))
+        events.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     run_available(query)
-    return read_current(spark, log_path)
+    return table.read()
 
 
 def running_film_rating_counts(

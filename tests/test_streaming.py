@@ -104,9 +104,10 @@ def test_current_ratings_resume_and_replay(spark, odd, scratch):
     final = SR.upsert_current_ratings(spark, live, log, q, ck, max_files_per_trigger=1)
     want = films.current_ratings(spark, odd, quarantine_path=os.path.join(scratch, "bq"))
     _same(final, want)
-    # Replaying every batch (a fresh checkpoint over the same log) changes nothing.
+    # Replaying every batch (a fresh checkpoint over the same table) changes nothing.
     again = SR.upsert_current_ratings(spark, live, log, q, os.path.join(scratch, "ck2"), max_files_per_trigger=2)
     _same(again, want)
+    _same(streams.streaming_current_ratings(spark, odd), want)
 
 
 def test_film_rating_counts_resume(spark, odd, scratch):
