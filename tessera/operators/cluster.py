@@ -11,6 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -54,12 +56,12 @@ class ScalerStats:
 
 def fit_scaler(vectors: DataFrame, col: str = "pixels") -> ScalerStats:
     """Means and sample deviations in one aggregate (a deviation over one row is 0)."""
+    if vectors.isEmpty():
+        return ScalerStats(0, [], [])
     summary = vectors.select(
         Summarizer.metrics("mean", "std", "count").summary(array_to_vector(F.col(col))).alias("s")
     ).first()["s"]
-    n = int(summary["count"]) if summary is not None else 0
-    if n == 0:
-        return ScalerStats(0, [], [])
+    n = int(summary["count"])
     std = [0.0 if n <= 1 else float(v) for v in summary["std"].toArray()]
     return ScalerStats(n, [float(v) for v in summary["mean"].toArray()], std)
 
@@ -116,6 +118,36 @@ def assign(model: KMeansModel, standardized: DataFrame) -> DataFrame:
     return scored.select("row_no", F.col("cluster").cast("int").alias("cluster"), F.sqrt(sq).alias("distance"))
 
 
+def clustering_quality(model: KMeansModel, standardized: DataFrame) -> tuple[int, float, float]:
+    """Rows, summed squared distance to the nearest centroid, and mean silhouette.
+
+    The silhouette uses squared distances.  It needs only the sums of each cluster, no pairs of rows.
+    """
+    n_rows, cost = assign(model, standardized).agg(F.count("*"), F.sum(F.col("distance") * F.col("distance"))).first()
+    clustered = model.transform(standardized.select(array_to_vector(F.col("z")).alias("features")))
+    evaluator = ClusteringEvaluator(predictionCol="cluster", featuresCol="features", distanceMeasure="squaredEuclidean")
+    return n_rows, cost, float(evaluator.evaluate(clustered))
+
+
+def principal_components(standardized: DataFrame, stats: ScalerStats, least_share: float = 1e-9) -> DataFrame:
+    """``component, variance, share, cumulative_share, direction``, largest variance first.
+
+    The covariance matrix is one aggregate over the rows; only that matrix, whose size doesn't
+    depend on the number of rows, is decomposed on the driver.  Components with less than
+    ``least_share`` of the variance are left out.
+    """
+    schema = "component int, variance double, share double, cumulative_share double, direction array<double>"
+    varying = sum(s != 0 for s in stats.std)  # each standardized dimension has a variance of 1
+    if stats.n_rows < 2 or not varying:
+        return standardized.sparkSession.createDataFrame([], schema)
+    features = standardized.select(array_to_vector(F.col("z")).alias("features"))
+    model = PCA(k=len(stats.std), inputCol="features", outputCol="components").fit(features)
+    shares, directions = model.explainedVariance.toArray(), model.pc.toArray().T
+    kept = shares >= least_share
+    rows = zip(range(1, len(shares) + 1), shares[kept] * varying, shares[kept], shares[kept].cumsum(), directions[kept])
+    return standardized.sparkSession.createDataFrame([(i, *map(float, v), d.tolist()) for i, *v, d in rows], schema)
+
+
 def centroids(model: KMeansModel, stats: ScalerStats, assignments: DataFrame) -> DataFrame:
     """``cluster, centroid, n_rows`` with centroids in original units."""
     spark = assignments.sparkSession

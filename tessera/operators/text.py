@@ -170,6 +170,44 @@ def linear_svm(max_iter: int = 100, reg_param: float = 0.01) -> LinearSVC:
     )
 
 
+PRIOR = -1  # the bucket of a naive Bayes model that holds the log ratio of the classes themselves
+
+
+def fit_naive_bayes(train: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """``bucket, weight``: how much one term of each bucket speaks for spam, as a log ratio.
+
+    ``train`` has (msg_id, label, terms).  Every class and bucket starts with a count of one, so a
+    class or bucket that training lacks has a finite weight too.
+    """
+    def term_sums(label: float, name: str) -> DataFrame:
+        return hashed_term_counts(train.where(F.col("label") == label), num_features).groupBy("bucket").agg(F.sum("count").alias(name))
+
+    counts = term_sums(1.0, "spam").join(term_sums(0.0, "ham"), "bucket", "full").fillna(0.0).checkpoint()
+    spam, ham = (total or 0.0 for total in counts.agg(F.sum("spam"), F.sum("ham")).first())
+    n_spam, n_ham = train.agg(F.count_if(F.col("label") == 1.0), F.count_if(F.col("label") == 0.0)).first()
+    buckets = train.sparkSession.range(num_features).select(F.col("id").cast("int").alias("bucket"))
+    share = lambda name, total: (F.coalesce(name, F.lit(0.0)) + 1) / (total + num_features)
+    weights = buckets.join(counts, "bucket", "left").select("bucket", F.log(share("spam", spam) / share("ham", ham)).alias("weight"))
+    prior = train.sparkSession.createDataFrame([(PRIOR, float(np.log((n_spam + 1) / (n_ham + 1))))], "bucket int, weight double")
+    return weights.unionByName(prior)
+
+
+def score_naive_bayes(model: DataFrame, messages: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """``msg_id, label, score, prediction`` of (msg_id, label, terms); a score above 0 means spam.
+
+    A message's terms are added up in the order of their buckets, so equal texts get equal scores.
+    The model has one row per bucket, a fixed number, and is broadcast.
+    """
+    prior = model.where(F.col("bucket") == PRIOR).first()["weight"]
+    found = hashed_term_counts(messages, num_features).join(F.broadcast(model), "bucket")
+    parts = F.array_sort(F.collect_list(F.struct("bucket", (F.col("count") * F.col("weight")).alias("part"))))
+    totals = found.groupBy("msg_id").agg(F.aggregate(parts, F.lit(0.0), lambda total, p: total + p["part"]).alias("total"))
+    score = F.lit(prior) + F.coalesce("total", F.lit(0.0))
+    return messages.join(totals, "msg_id", "left").select(
+        "msg_id", "label", score.alias("score"), F.when(score > 0, 1.0).otherwise(0.0).alias("prediction")
+    )
+
+
 def fit_features(train: DataFrame, num_features: int = NUM_FEATURES) -> PipelineModel:
     return feature_pipeline(num_features).fit(train)
 

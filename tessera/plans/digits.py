@@ -48,6 +48,11 @@ def unscaled_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return z.select("row_no", C.unscale(F.col("z"), stats).alias("pixels"))
 
 
+def digit_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Principal components of the standardized digits."""
+    return C.principal_components(*_standardized(spark, tables_dir))
+
+
 def _clustered(spark: SparkSession, tables_dir: str):
     """Fit k-means on cached standardized vectors; the cache is released after the fit."""
     z, stats = _standardized(spark, tables_dir)

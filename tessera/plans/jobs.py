@@ -18,7 +18,7 @@ from tessera.operators import recommend as M
 from tessera.operators import spatial as S
 from tessera.operators import text as X
 from tessera.operators.evaluate import rmse
-from tessera.session import work_path
+from tessera.session import fresh_path, work_path
 from tessera.sources import tables
 from tessera.sources.sinks import write_csv, write_quarantine, write_single_csv, write_vectors
 
@@ -54,6 +54,39 @@ def spam_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.createDataFrame(rows, result.schema)
 
 
+def naive_bayes_spam_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train a naive Bayes filter, save it, and score every test message with the saved model.
+
+    Writes ``<out>/model`` and ``<out>/report``, one row of metrics like those of ``spam_classifier_job``.
+    """
+    out = out_dir.rstrip("/") if out_dir else fresh_path(spark, "jobs", "naive_bayes_spam")
+    corpus, _ = X.split_corpus(tables.mail_lines(spark, tables_dir))
+    data = X.with_terms(corpus).select("msg_id", "label", "is_train", "terms")
+    X.fit_naive_bayes(data.where("is_train")).write.mode("overwrite").parquet(f"{out}/model")
+    scored = score_saved_naive_bayes(spark, f"{out}/model", data.where(~F.col("is_train")))
+    X.model_report(scored, "naive_bayes").write.mode("overwrite").parquet(f"{out}/report")
+    return scored
+
+
+def score_saved_naive_bayes(spark: SparkSession, model_path: str, messages: DataFrame) -> DataFrame:
+    """Score (msg_id, label, terms) with a model that ``naive_bayes_spam_job`` has saved."""
+    return X.score_naive_bayes(spark.read.parquet(model_path), messages)
+
+
+def digit_cluster_count_job(spark: SparkSession, tables_dir: str, counts: range = range(2, 21), max_iter: int = 100) -> DataFrame:
+    """Cost and silhouette of k-means for each number of clusters; ``is_best`` marks the largest silhouette."""
+    valid, _ = C.split_pixel_lines(tables.digit_lines(spark, tables_dir))
+    stats = C.fit_scaler(valid)
+    z = valid.select("row_no", C.standardize(F.col("pixels"), stats).alias("z")).persist(StorageLevel.MEMORY_AND_DISK)
+    distinct = C.distinct_vectors_upto(z, counts.stop)
+    rows = [(k, *C.clustering_quality(C.fit_kmeans(z, k=k, max_iter=max_iter, seed=SEED), z)) for k in counts if k <= distinct]
+    z.unpersist()
+    best = max(rows, key=lambda r: (r[3], -r[0]), default=None)
+    return spark.createDataFrame(
+        [(*r, r is best) for r in rows], "k int, n_rows bigint, cost double, silhouette double, is_best boolean"
+    )
+
+
 def digit_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          k: int = 10, max_iter: int = 100) -> DataFrame:
     """Standardize pixel vectors, run k-means and write centroids in pixel units.

@@ -84,3 +84,43 @@ def test_assignments_and_centroids(spark, data_root):
     per = grid.groupBy("cluster").count().collect()
     assert all(r["count"] == 784 for r in per)
     assert grid.where((F.col("intensity") < 0) | (F.col("intensity") > 255)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_components_equal_those_of_numpy(spark, data_root, folder):
+    tables_dir = os.path.join(data_root, folder)
+    z = np.array([r.z for r in P.standardized_digits(spark, tables_dir).collect()])
+    want = np.linalg.eigvalsh(np.cov(z.T))[::-1]
+    got = P.digit_components(spark, tables_dir).orderBy("component").collect()
+    kept = want[want >= 1e-9 * want.sum()]
+    assert [r.component for r in got] == list(range(1, len(kept) + 1)) and len(kept) < len(z)
+    np.testing.assert_allclose([r.variance for r in got], kept, rtol=1e-6, atol=1e-6)
+    assert abs(got[-1].cumulative_share - 1) < 1e-6
+    directions = np.array([r.direction for r in got])
+    np.testing.assert_allclose(directions @ directions.T, np.eye(len(got)), atol=1e-6)
+    np.testing.assert_allclose(np.var(z @ directions.T, axis=0, ddof=1), kept, atol=1e-6)
+
+
+def test_components_need_two_different_rows(spark):
+    for rows in ([], [[1.0, 2.0]], [[1.0, 2.0]] * 3):
+        vectors = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "row_no long, pixels array<double>")
+        stats = C.fit_scaler(vectors)
+        assert C.principal_components(vectors.select("row_no", F.col("pixels").alias("z")), stats).count() == 0
+
+
+def test_clustering_quality_equals_all_pairs(spark):
+    points = np.random.default_rng(3).normal(size=(40, 3)) + np.repeat([[0, 0, 0], [6, 0, 0]], 20, axis=0)
+    z = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "row_no long, z array<double>")
+    model = C.fit_kmeans(z, k=4)
+    cluster = np.array([r.cluster for r in C.assign(model, z).orderBy("row_no").collect()])
+    apart = ((points[:, None] - points[None]) ** 2).sum(axis=2)
+    scores = []
+    for i, own in enumerate(cluster):
+        mates = (cluster == own) & (np.arange(40) != i)
+        b = min(apart[i, cluster == c].mean() for c in set(cluster) - {own})
+        a = apart[i, mates].mean() if mates.any() else b
+        scores.append((b - a) / max(a, b))
+    centres = np.array(model.clusterCenters())
+    n, cost, silhouette = C.clustering_quality(model, z)
+    assert n == 40 and abs(silhouette - np.mean(scores)) < 1e-9
+    assert abs(cost - ((points[:, None] - centres[None]) ** 2).sum(axis=2).min(axis=1).sum()) < 1e-9

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import glob
+import math
 import os
+from collections import Counter
 
-from tessera.plans import districts, films, jobs
+from tessera.plans import districts, films, jobs, mail, recommender
 
 
 def test_spam_classifier_job(spark, data_root, scratch):
@@ -35,7 +37,11 @@ def test_film_recommender_job(spark, data_root, scratch):
     tables_dir = os.path.join(data_root, "sf0.01")
     rows = {r.model: r for r in jobs.film_recommender_job(spark, tables_dir, scratch, max_iter=5).collect()}
     assert set(rows) == {"baseline", "als"}
-    assert rows["baseline"].n_scored >= rows["als"].n_scored > 0
+    split = recommender.split_ratings(spark, tables_dir).collect()
+    users, film_ids = ({r[c] for r in split if r.is_train} for c in ("user_id", "film_id"))
+    test = [r for r in split if not r.is_train]
+    assert rows["baseline"].n_scored == len(test)
+    assert rows["als"].n_scored == sum(r.user_id in users and r.film_id in film_ids for r in test)
     assert all(r.rmse >= 0 for r in rows.values())
     titles = spark.read.csv(os.path.join(scratch, "most_rated")).collect()
     want = films.most_rated_films(spark, tables_dir).orderBy("rank").collect()
@@ -57,3 +63,30 @@ def test_district_post_counts_job(spark, data_root, scratch):
     for d in outputs:
         assert len(glob.glob(os.path.join(scratch, d, "part-*"))) == 1
     assert spark.read.parquet(os.path.join(scratch, "rejected_districts")).count() > 0
+
+
+def test_naive_bayes_spam_job(spark, data_root, scratch):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    got = {r.msg_id: r for r in jobs.naive_bayes_spam_job(spark, tables_dir, scratch).collect()}
+    corpus = {r.msg_id: r for r in mail.labelled_mail_corpus(spark, tables_dir).collect()}
+    words, terms = {0.0: Counter(), 1.0: Counter()}, {i: Counter() for i in corpus}
+    for r in mail.hashed_term_counts(spark, tables_dir).collect():
+        terms[r.msg_id][r.bucket] = r["count"]
+        if corpus[r.msg_id].is_train:
+            words[corpus[r.msg_id].label][r.bucket] += r["count"]
+    n = Counter(r.label for r in corpus.values() if r.is_train)
+    totals = {c: w.total() + 262_144 for c, w in words.items()}
+    assert got.keys() == {i for i, r in corpus.items() if not r.is_train}
+    for i, row in got.items():
+        want = math.log((n[1.0] + 1) / (n[0.0] + 1)) + sum(
+            k * math.log((words[1.0][b] + 1) / totals[1.0] / ((words[0.0][b] + 1) / totals[0.0])) for b, k in terms[i].items()
+        )
+        assert abs(row.score - want) < 1e-6 * max(1, abs(want)) and row.prediction == (row.score > 0) and row.label == corpus[i].label
+    report = spark.read.parquet(os.path.join(scratch, "report")).first()
+    assert report.tp + report.fn + report.fp + report.tn == len(got) and report.accuracy > 0.9
+
+
+def test_digit_cluster_count_job(spark, data_root):
+    rows = jobs.digit_cluster_count_job(spark, os.path.join(data_root, "odd"), range(2, 5), max_iter=20).collect()
+    assert [r.k for r in rows] == [2, 3, 4] and len({r.n_rows for r in rows}) == 1 and rows[-1].cost < rows[0].cost
+    assert [r.k for r in rows if r.is_best] == [max(rows, key=lambda r: (r.silhouette, -r.k)).k]
