@@ -158,7 +158,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     # Number the pieces of each length: within blocks, then by the blocks' totals.
     blocks = 32 + int(histogram.sum()) // PIECES_PER_BLOCK
-    blocked = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)))
+    # The columns of a piece travel in one struct, where their names meet no others.
+    blocked = pieces.select(
+        F.struct("*").alias("row"), "doc_id", "piece", "length", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)).alias("block")
+    )
     before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     totals = blocked.groupBy("length", "block").count().select(
         "length", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier")
@@ -170,7 +173,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         F.col("rank") < F.col("first") + F.col("n")
     )
     return ranked.join(F.broadcast(runs), place).select(
-        *pieces.columns, (F.col("first_sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset"
+        "row.*", (F.col("first_sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset"
     )
 
 

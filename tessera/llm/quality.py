@@ -135,17 +135,24 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     Columns of ``docs`` named like the added ones are replaced.
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "removed", "kept"]
-    docs = docs.drop(*added)
-    lost = boilerplate(docs).select(
+    kept = [c for c in docs.columns if c not in added]
+    # The other columns travel in one struct, where their names meet no others.
+    others = F.struct(F.lit(0).alias("filler"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(kept) if c not in ("source", "text")])
+    rows = docs.select(others.alias("others"), "source", "text")
+    # Written, so that the join has no aggregate on either side and can split a text with very many copies.
+    lost = written(boilerplate(rows), "boilerplate").select(
         F.col("source").alias("lost_source"), F.col("text_key").alias("lost_key"), "removed", "n_removed_words"
     )
-    counted = text_counts(docs).withColumns(
+    counted = text_counts(rows).withColumns(
         {"lost_source": F.coalesce("source", F.lit("")), "lost_key": text_key()}
     )
     left = F.col("n_words") - F.coalesce("n_removed_words", F.lit(0))
-    return counted.join(lost, ["lost_source", "lost_key"], "left").withColumn(
+    judged = counted.join(lost, ["lost_source", "lost_key"], "left").withColumn(
         "kept", ~F.col("base_failed") & (100 * left >= MIN_WORDS_LEFT_PERCENT * F.col("n_words"))
-    ).drop("lost_source", "lost_key", "n_removed_words")
+    )
+    return judged.select(
+        *[F.col(c if c in ("source", "text") else f"others.c{i}").alias(c) for i, c in enumerate(kept)], *added
+    )
 
 
 def without_boilerplate(text: Column, removed: Column) -> Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import written
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PREFIX_DIGITS = 8  # 32 bits of the digest
 
@@ -84,9 +86,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.length(rule), F.length("rule_host"), F.col("rule_verdict") == "block",
         rule.alias("rule"), F.col("rule_verdict").alias("verdict"),
     )).alias("best"))
+    # Written, so that the join has no aggregate on either side and can split an address with very many pages.
+    best = written(best, "rule_matches")
     return pages.join(best, ["host", "path"], "left").select(
-        *[F.col(c) for c in pages.columns],
-        F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
+        *[pages[c] for c in pages.columns],
+        best["best"]["rule"].alias("rule"), F.coalesce(best["best"]["verdict"], F.lit(default)).alias("verdict"),
     )
 
 
