@@ -151,7 +151,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         "kept", ~F.col("base_failed") & (100 * left >= MIN_WORDS_LEFT_PERCENT * F.col("n_words"))
     )
     return judged.select(
-        *[F.col(c if c in ("source", "text") else f"others.c{i}").alias(c) for i, c in enumerate(kept)], *added
+        *[c if c in ("source", "text") else F.col(f"others.c{i}").alias(c) for i, c in enumerate(kept)], *added
     )
 
 
