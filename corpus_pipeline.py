@@ -27,8 +27,10 @@ def with_text(docs: DataFrame, text) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject documents that fail the quality rules; take boilerplate lines out of the others."""
-    kept = judge_documents(docs).where("kept")
-    return with_text(kept, without_boilerplate(F.col("text"), F.col("removed"))).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("source", "text")]
+    kept = judge_documents(docs.select(F.struct(*others).alias("row"), "source", "text")).where("kept")
+    cleaned = kept.select("row", "source", without_boilerplate(F.col("text"), F.col("removed")).alias("text"))
+    return with_text(cleaned.select("row.*", "source", "text"), F.col("text")).select(*docs.columns)
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,13 +39,13 @@ def near_duplicate_removal(spark: SparkSession, docs: DataFrame, tables_dir: str
     Rows are told apart by a key of their own, so a ``doc_id`` may occur several times.
     """
     # Written, because the keys would change if the rows were read in other partitions.
-    rows = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed_rows")
-    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), size=5, similarity="0.8")
+    rows = written(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_key")), "keyed_rows")
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "row.text"), size=5, similarity="0.8")
     groups = groups.select(F.col("doc_id").alias("row_key"), "component_id")
-    first = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(
+    first = rows.select("row_key", "row.doc_id").join(groups, "row_key").groupBy("component_id").agg(
         F.min(F.struct("doc_id", "row_key")).alias("first")
     )
-    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select("row.*")
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
