@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm.storage import written
 from tessera.llm.tokenizing import END_ID, encoder, slices, tokenizer_json
@@ -26,14 +27,17 @@ STEPS = 1000                # of the least-squares solver
 PIECES_PER_BLOCK = 500_000  # pieces that are numbered together
 
 
-def token_pieces(docs: DataFrame, spec: str, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(docs: DataFrame, spec: str, capacity: int = CAPACITY, id_bytes: int = 4) -> DataFrame:
     """Encode (doc_id, text) and cut documents longer than ``capacity`` tokens.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before it),
-    ``length`` and ``ids`` (little-endian unsigned 32-bit integers).  Every document ends
+    ``length`` and ``ids`` (little-endian unsigned integers of ``id_bytes`` bytes, 4 or 2;
+    2 halves what is stored and moved, and needs at most 65,536 ids).  Every document ends
     with id 2, so a null or empty text has one piece of one token.  Of a cut document
     only the first piece can be shorter than ``capacity``.
     """
+    if id_bytes == 2 and Tokenizer.from_str(spec).get_vocab_size() > 1 << 16:
+        raise ValueError("the tokenizer has more ids than fit in 2 bytes")
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     end = np.array([END_ID], "<u4").tobytes()
 
@@ -44,9 +48,11 @@ def token_pieces(docs: DataFrame, spec: str, capacity: int = CAPACITY) -> DataFr
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = encode(text) + end
                 n = len(ids) // 4
+                if id_bytes != 4:
+                    ids = np.frombuffer(ids, "<u4").astype(f"<u{id_bytes}").tobytes()
                 starts = [0, *range(n % capacity or capacity, n, capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], n])):
-                    rows.append((doc_id, piece, a, b - a, ids[4 * a : 4 * b]))
+                    rows.append((doc_id, piece, a, b - a, ids[id_bytes * a : id_bytes * b]))
             names = ["doc_id", "piece", "start", "length", "ids"]
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)

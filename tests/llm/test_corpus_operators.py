@@ -169,6 +169,18 @@ def test_packing_is_gapless_and_tight(docs, rows):
     assert sorted(packed.doc_id.unique()) == [i for i, _ in rows]
 
 
+@pytest.mark.parametrize("id_bytes", [4, 2])
+def test_pieces_hold_the_ids_of_the_library(docs, rows, id_bytes):
+    spec = tokenizer_json("byte_bpe_50k.json")
+    library = Tokenizer.from_str(spec)
+    pieces = packing.token_pieces(docs, spec, capacity=128, id_bytes=id_bytes).toPandas().sort_values(["doc_id", "piece"])
+    pieces["ids"] = [np.frombuffer(ids, f"<u{id_bytes}").tolist() for ids in pieces.ids]
+    assert (pieces.ids.map(len) == pieces.length).all() and pieces[pieces.piece > 0].length.eq(128).all()
+    assert (pieces.groupby("doc_id").length.cumsum() - pieces.length == pieces.start).all()
+    got = pieces.groupby("doc_id").ids.sum().to_dict()
+    assert got == {i: library.encode(text or "", add_special_tokens=False).ids + [2] for i, text in rows}
+
+
 def test_token_files_round_trip(spark, docs, rows, scratch):
     spec = tokenizer_json("word_bpe_49k.json")
     token_files.write_token_files(docs, spec, f"{scratch}/ids")

@@ -6,6 +6,8 @@ All texts, numbers and chat turns are made up for these tests.
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -51,6 +53,29 @@ def test_spans_are_confirmed_and_scored():
     assert pii.find_spans("a" * 200_000 + "7" * 200_000) == []  # long runs stay fast
 
 
+def passes_luhn(digits: str) -> bool:
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def test_spans_equal_a_plain_search():
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    parts = ["a", "é", "@", "@b.c", ".", "-", " ", "  ", "+", "+1", "(", ")", "7", "12", "300", "1.2.3", "4111 1111", "1111", "٣", "\n", "_"]
+    r, seen = random.Random(8), Counter()
+    for _ in range(20_000):
+        text = "".join(r.choices(parts, k=r.randint(1, 14)))
+        want = {(k, m.start(), m.end()) for k, (p, ok) in kinds.items() for m in re.finditer(p, text) if ok(m[0])}
+        assert {(k, a, b) for k, a, b, _ in pii.find_spans(text) if k in kinds} == want, text
+        seen.update(k for k, _, _ in want)
+    assert min(seen[k] for k in kinds) > 20
+
+
 def test_account_numbers_end_where_their_country_says():
     found = lambda text: [text[a:b] for k, a, b, _ in pii.find_spans(text) if k == "iban"]
     british, german = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
@@ -90,6 +115,29 @@ def test_url_rules(spark):
     assert {r.verdict for r in url_rules.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
+def test_text_counts_equal_a_plain_count(spark):
+    r, texts = random.Random(9), [None, "", " \n\t", "\x0b\x0c"]
+    for _ in range(300):
+        alphabet = r.choices(["a", "b", "cé", "#1", "$", "<|x", "日本", "\xa0", "&%"], k=r.randint(1, 6))
+        texts.append("".join(r.choice(alphabet) + r.choice([" ", " ", "\n", "\t ", "\r\n", "\x1c"]) for _ in range(r.randint(1, 40))))
+    want = {}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+        times = Counter(windows)
+        repeated = len({k + j for k, w in enumerate(windows) if times[w] > 1 for j in range(5)})
+        want[i] = (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)),
+            repeated, len(words) < 10 or 100 * repeated > 20 * len(words),
+        )
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counted = quality.text_counts(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+    )
+    assert {row[0]: tuple(row[1:]) for row in counted.collect()} == want
+
+
 def test_boilerplate_lines(spark):
     own = lambda i: " ".join(chr(97 + i % 26) + chr(97 + i // 26) + chr(97 + k) for k in range(12))
     common = "all rights reserved by the owners of this fine page and its many friends since then"
