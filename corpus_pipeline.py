@@ -59,8 +59,8 @@ def personal_data_masking(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of token ids with their places in sequences of 1,024 tokens."""
-    return pack(token_pieces(docs, tokenizer_json("byte_bpe_50k.json")))
+    """Pieces of token ids, in 2 bytes each, with their places in sequences of 1,024 tokens."""
+    return pack(token_pieces(docs, tokenizer_json("byte_bpe_50k.json"), id_bytes=2))
 
 
 STAGES = [
