@@ -6,10 +6,12 @@ files: labelled message files, headered CSV catalogues and WKT line files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MAX_BROADCAST_BLOCKS = 1_000_000  # of about 150 bytes each
+
 
 def read_labelled_text(spark: SparkSession, path: str, label: float, is_train: bool) -> DataFrame:
     """One row per line of a message file; the file decides label and split."""
@@ -32,14 +34,26 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
 
 def read_numbered_lines(spark: SparkSession, path: str, id_col: str = "line_no", text_col: str = "line") -> DataFrame:
-    """Lines of a text file with consecutive 0-based numbers in file order.
+    """Lines of text files with consecutive 0-based numbers, in the order of file names and lines.
 
-    ``zipWithIndex`` is the one place that needs the RDD API: a DataFrame scan
-    promises no file order and ``monotonically_increasing_id`` is not dense.
+    Lines are counted per file block, and each block then starts where the ones before it
+    end.  Only one row per block meets in a single task.  A block is read by one task from
+    start to end, so the ids that Spark gives its rows rise by one from line to line.
+    The lines themselves aren't shuffled up to ``MAX_BROADCAST_BLOCKS``, about 100 TB.
     """
-    schema = T.StructType([T.StructField(text_col, T.StringType()), T.StructField(id_col, T.LongType())])
-    rdd = spark.sparkContext.textFile(path).zipWithIndex()
-    return spark.createDataFrame(rdd, schema).select(id_col, text_col)
+    text = spark.read.text(path)
+    lines = text.select(
+        F.col("value").alias(text_col), F.monotonically_increasing_id().alias("row_id"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
+    )
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("block").agg(F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n")).select(
+        "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first_id")).alias("shift")
+    )
+    # A block fills a partition or ends a file.
+    if len(text.inputFiles()) + text.rdd.getNumPartitions() <= MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    return lines.join(blocks, "block").select((F.col("row_id") + F.col("shift")).alias(id_col), text_col)
 
 
 def read_message_files(spark: SparkSession, files: dict[str, tuple[float, bool]]) -> DataFrame:

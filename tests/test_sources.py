@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from tessera.operators import cluster as C
 from tessera.operators import spatial as S
 from tessera.operators.text import TextNormalizer
@@ -43,6 +45,21 @@ def test_numbered_lines_points_and_wkt(spark, scratch):
     assert {r.district_id: r.n_posts for r in counts.collect()} == {0: 2, 2: 1}
 
 
+def test_lines_are_numbered_over_files_and_blocks(spark, scratch):
+    texts = {"b.txt": [f"b{i}" for i in range(500)], "a.txt": [f"a{i}" * (i % 7) for i in range(3000)], "c.txt": [], "d.txt": ["end"]}
+    for name, lines in texts.items():
+        _write(os.path.join(scratch, name), "".join(f"{line}\n" for line in lines))
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        numbered = files.read_numbered_lines(spark, scratch)
+        assert numbered.select(F.spark_partition_id()).distinct().count() > 1
+        got = [tuple(r) for r in numbered.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    assert got == list(enumerate(line for name in sorted(texts) for line in texts[name]))
+
+
 def test_pixel_lines_and_vector_round_trip(spark, scratch):
     px = _write(os.path.join(scratch, "px.csv"), "1,2,3\n4,5,6\n7,8\n")
     valid, rejected = C.split_pixel_lines(files.read_pixel_lines(spark, px), dims=3)
