@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.timefns import utc_date
 from tessera.sources.merged import MergedTable
 
 # Valid ratings are half stars on this closed range.
@@ -271,6 +272,34 @@ def approx_genre_raters(current: DataFrame, films: DataFrame, rsd: float = 0.01)
     return per_genre.groupBy("genre").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("n_raters_est"))
 
 
+def rater_retention(events: DataFrame) -> DataFrame:
+    """How many users still rate films months after their first rating.
+
+    Returns ``cohort, months_since, n_raters, n_active, share``: users are grouped by the UTC
+    month of their first valid rating, and every month up to the last one with any rating has
+    a row.  Events without a time or a user are skipped.
+
+    A user is first reduced to a set of months, so someone with many ratings stays one small row.
+    """
+    valid, _ = split_valid_ratings(events.where("rated_at is not null and user_id is not null"))
+    month = F.trunc(utc_date(F.col("rated_at")), "month")
+    months = valid.groupBy("user_id").agg(F.collect_set(month).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month")).groupBy(
+        "cohort", "month"
+    ).count()
+    # From here on there is at most one row for each pair of months.
+    last = F.max("month").over(Window.partitionBy())
+    counts = active.withColumn("last", last).groupBy("cohort", "last").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("counts")
+    )
+    calendar = F.sequence("cohort", "last", F.expr("interval 1 month"))
+    complete = counts.select("cohort", "counts", F.posexplode(calendar).alias("months_since", "month"))
+    return complete.select(
+        "cohort", "months_since", F.try_element_at("counts", "cohort").alias("n_raters"),
+        F.coalesce(F.try_element_at("counts", "month"), F.lit(0)).cast("long").alias("n_active"),
+    ).withColumn("share", F.col("n_active") / F.col("n_raters"))
+
+
 def similar_films(support: DataFrame, k: int = 10) -> DataFrame:
     """For each film, the ``k`` films sharing the most co-raters (ties: smaller id).
 

@@ -504,6 +504,44 @@ def district_post_density(counts: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
+def touching_districts(polygons: DataFrame) -> DataFrame:
+    """``district_id, neighbour_id`` for districts that share a ring vertex, in both directions.
+
+    Vertices are first reduced to the distinct sets of districts that meet in one, so a
+    long common border gives a single pair.
+    """
+    vertices = polygons.select("district_id", F.explode(F.flatten("rings")).alias("v"))
+    meeting = vertices.groupBy("v.x", "v.y").agg(F.array_sort(F.collect_set("district_id")).alias("ids"))
+    one = meeting.where(F.size("ids") > 1).select("ids").distinct().select("ids", F.explode("ids").alias("district_id"))
+    return one.select("district_id", F.explode("ids").alias("neighbour_id")).where("district_id != neighbour_id").distinct()
+
+
+def district_hot_spots(density: DataFrame, polygons: DataFrame) -> DataFrame:
+    """Getis-Ord statistic of every district: is it busy together with the districts it touches?
+
+    ``density`` is the table of ``district_post_density``; districts under one square metre are
+    left out.  Returns ``district_id, n_neighbours, density, z``.  ``z`` is null if all densities
+    are equal or if a district touches all others.
+    """
+    shared_dir(density.sparkSession)
+    density = density.where(F.col("area_km2") >= 1e-6).select("district_id", "density").checkpoint()
+    n, mean, spread, low, high = density.agg(
+        F.count(F.lit(1)), F.avg("density"), F.stddev_pop("density"), F.min("density"), F.max("density")
+    ).first()
+    around = touching_districts(polygons).join(
+        density.select(F.col("district_id").alias("neighbour_id"), F.col("density").alias("near")), "neighbour_id"
+    ).join(density.select("district_id"), "district_id", "left_semi").groupBy("district_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("near").alias("near")
+    )
+    k, total = F.coalesce("n", F.lit(0)) + 1, F.col("density") + F.coalesce("near", F.lit(0.0))
+    z = F.lit(None).cast("double")
+    if n > 1 and low < high:
+        z = F.when(k < n, (total - mean * k) / (spread * F.sqrt((n * k - k * k) / (n - 1))))
+    return density.join(around, "district_id", "left").select(
+        "district_id", (k - 1).cast("int").alias("n_neighbours"), "density", z.alias("z")
+    )
+
+
 def hot_locations(points: DataFrame, polygons: DataFrame, k: int = 10, strategy: str = DEFAULT_STRATEGY) -> DataFrame:
     """The ``k`` heaviest locations with the ids of the districts containing each."""
     from tessera.operators.ratings import ranked_top

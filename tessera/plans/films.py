@@ -114,6 +114,11 @@ def rater_genre_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rater_genre_affinity(current(spark, tables_dir), tables.films(spark, tables_dir))
 
 
+def rater_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of users who still rate films, by the month they began and the months since."""
+    return R.rater_retention(tables.film_ratings(spark, tables_dir))
+
+
 def user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.user_rating_stats(current(spark, tables_dir), tables.films(spark, tables_dir))
 
@@ -245,7 +250,22 @@ SELECT g.genre, date_trunc('month', c.rated_at) AS month, count(*) AS n_ratings,
 FROM current_ratings c JOIN film_genre g USING (film_id)
 GROUP BY 1, 2"""
 
+RATER_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', rated_at) AS DATE) AS month FROM film_ratings
+  WHERE rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2)),
+cohorts AS (SELECT user_id, min(month) AS cohort FROM active GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS n_raters FROM cohorts GROUP BY cohort),
+calendar AS (
+  SELECT cohort, n_raters, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM active), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM sizes),
+counts AS (SELECT cohort, month, count(*) AS n FROM active JOIN cohorts USING (user_id) GROUP BY cohort, month)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, n_raters,
+       coalesce(n, 0) AS n_active, coalesce(n, 0) / n_raters AS share
+FROM calendar LEFT JOIN counts USING (cohort, month)"""
+
 EXPECTED_SQL = {
+    "rater_retention": RATER_RETENTION_SQL,
     "current_ratings": CURRENT_RATINGS_SQL,
     "rated_films": RATED_FILMS_SQL,
     "film_rating_counts": FILM_RATING_COUNTS_SQL,

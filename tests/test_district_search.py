@@ -100,3 +100,27 @@ def test_coverage_and_trend(spark, data_root):
         np.testing.assert_allclose(rows.usual.astype(float), before.mean(), atol=1e-9)
         np.testing.assert_allclose(rows.deviation.astype(float), before.std(), atol=1e-6)
         assert (rows.z.isna() == ~(before.std() > 1e-9)).all()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hot_spots_equal_the_formula(spark, data_root, folder):
+    tables_dir = os.path.join(data_root, folder)
+    lines = pd.read_parquet(os.path.join(tables_dir, "districts.parquet"))
+    density = {r.district_id: r.density for r in P.district_post_density(spark, tables_dir).where("area_km2 >= 1e-6").collect()}
+    corners = {i: {v for ring in _parse(wkt)[0] for v in ring} for i, wkt in zip(lines.line_no, lines.wkt) if i in density}
+    values = np.array(list(density.values()))
+    got = {r.district_id: r for r in P.district_hot_spots(spark, tables_dir).collect()}
+    assert got.keys() == density.keys() and any(r.n_neighbours > 1 for r in got.values())
+    for i, row in got.items():
+        group = [j for j in density if j == i or corners[i] & corners[j]]
+        n, k = len(density), len(group)
+        z = (sum(density[j] for j in group) - values.mean() * k) / (values.std() * math.sqrt((n * k - k * k) / (n - 1)))
+        assert row.n_neighbours == k - 1 and row.density == density[i] and abs(row.z - z) < 1e-9
+
+
+def test_hot_spots_without_differences(spark):
+    polygons = squares(spark, [(0, 0, 10), (10, 0, 10), (50, 0, 10), (70, 0, 0.1)])
+    density = S.district_post_density(spark.createDataFrame([], "district_id long, n_posts long"), S.district_areas(polygons))
+    got = sorted(tuple(r) for r in S.district_hot_spots(density, polygons).collect())
+    assert got == [(0, 1, 0.0, None), (1, 1, 0.0, None), (2, 0, 0.0, None)]
+    assert S.district_hot_spots(density.limit(0), polygons).count() == 0

@@ -25,6 +25,7 @@ EXACT = [
     "user_rating_stats",
     "monthly_genre_ratings",
     "rater_genre_affinity",
+    "rater_retention",
 ]
 
 
