@@ -11,12 +11,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import keyword_only
+from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from tessera.functions import text as TF
 from tessera.functions.hashing import buffer_buckets
 from tessera.operators.evaluate import classification_metrics, confusion_counts
+from tessera.session import shared_dir
 
 NUM_FEATURES = 262_144
 
@@ -224,6 +226,53 @@ def score(model, featurized: DataFrame) -> DataFrame:
     )
 
 
+def text_folds(messages: DataFrame, n_folds: int = 5) -> DataFrame:
+    """Add ``fold`` to (msg_id, normalized, ...): equal texts share the fold of their smallest ``msg_id``.
+
+    The folds are written out before the join, so that it can split a text that very many rows repeat.
+    """
+    shared_dir(messages.sparkSession)
+    keyed = messages.withColumn("text_key", F.coalesce(F.sha2("normalized", 256), F.lit("")))
+    folds = keyed.groupBy("text_key").agg(F.pmod(F.min("msg_id"), F.lit(n_folds)).cast("int").alias("fold")).checkpoint()
+    return keyed.join(folds, "text_key").drop("text_key")
+
+
+def used_buckets(hashed: DataFrame, column: str) -> DataFrame:
+    """Leave buckets without any term out of the vectors in ``column``.
+
+    Every step of a fit moves one weight per bucket, and unused ones stay 0.  Vectors of which
+    over an eighth is used stay as they are, since little would be gained.
+    """
+    totals = hashed.agg(Summarizer.numNonZeros(F.col(column)).alias("n")).first().n
+    used = np.flatnonzero(totals.toArray()) if totals is not None else []
+    if not 0 < len(used) < len(totals) // 8:
+        return hashed
+    sliced = VectorSlicer(inputCol=column, outputCol="used", indices=used.tolist()).transform(hashed)
+    return sliced.drop(column).withColumnRenamed("used", column)
+
+
+def cross_validate(messages: DataFrame, strengths: list[float], max_iter: int = 100) -> DataFrame:
+    """``l2, tp, fn, fp, tn`` of logistic regression, each message scored by a model that never saw its fold.
+
+    ``messages`` has (msg_id, label, terms, fold).  Terms are hashed once; document frequencies and
+    weights are fitted anew on the other folds.  Only counts reach the driver.
+    """
+    hashing, idf = feature_pipeline().getStages()
+    hashed = used_buckets(hashing.transform(messages).select("msg_id", "label", "fold", "tf"), "tf").persist(StorageLevel.MEMORY_AND_DISK)
+    counts = []
+    for (fold,) in hashed.select("fold").distinct().orderBy("fold").collect():
+        weights = idf.fit(hashed.where(F.col("fold") != fold))
+        features = weights.transform(hashed).select("msg_id", "label", "fold", "features").persist(StorageLevel.MEMORY_AND_DISK)
+        for l2 in strengths:
+            estimator = logistic_regression(max_iter).setRegParam(l2).setStandardization(False)
+            scored = score(estimator.fit(features.where(F.col("fold") != fold)), features.where(F.col("fold") == fold))
+            counts.append((float(l2), *confusion_counts(scored).first()))
+        features.unpersist()
+    hashed.unpersist()
+    table = messages.sparkSession.createDataFrame(counts, "l2 double, tp bigint, fn bigint, fp bigint, tn bigint")
+    return table.groupBy("l2").agg(*[F.sum(c).alias(c) for c in ("tp", "fn", "fp", "tn")])
+
+
 def roc_auc(scored: DataFrame) -> float | None:
     """Area under the ROC curve of ``margin`` against ``label`` (null without both classes)."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator

@@ -9,6 +9,7 @@ default, to a folder named after the job under the session's shared directory
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tessera.operators import ratings as R
 from tessera.operators import recommend as M
 from tessera.operators import spatial as S
 from tessera.operators import text as X
-from tessera.operators.evaluate import rmse
+from tessera.operators.evaluate import classification_metrics, rmse
 from tessera.session import fresh_path, work_path
 from tessera.sources import tables
 from tessera.sources.sinks import write_csv, write_quarantine, write_single_csv, write_vectors
@@ -54,6 +55,28 @@ def spam_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.createDataFrame(rows, result.schema)
 
 
+def spam_tuning_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, strengths: tuple[float, ...] = (0.0, 0.001, 0.01, 0.1, 1.0)
+) -> DataFrame:
+    """Choose the L2 strength of the logistic filter by cross-validation on training messages.
+
+    Returns one row of metrics per strength; ``is_best`` marks the highest accuracy (tie: the larger
+    strength).  That setting is fitted on all training rows and saved as ``<out>/model``; its metrics
+    on test rows go to ``<out>/report``.
+    """
+    out = _out(spark, out_dir, "spam_tuning")
+    corpus, _ = X.split_corpus(tables.mail_lines(spark, tables_dir))
+    data = X.with_terms(corpus)
+    train, test = data.where("is_train"), data.where(~F.col("is_train"))
+    report = classification_metrics(X.cross_validate(X.text_folds(train), list(strengths)))
+    rows = sorted(report.collect(), key=lambda r: r.l2)
+    best = max(rows, key=lambda r: (r.accuracy, r.l2)).l2
+    estimator = X.logistic_regression().setRegParam(best).setStandardization(False)
+    Pipeline(stages=[X.feature_pipeline(), estimator]).fit(train.select("label", "terms")).write().overwrite().save(f"{out}/model")
+    X.model_report(X.score(PipelineModel.load(f"{out}/model"), test), "logistic").write.mode("overwrite").parquet(f"{out}/report")
+    return spark.createDataFrame([(*r, r.l2 == best) for r in rows], report.schema.add("is_best", "boolean"))
+
+
 def naive_bayes_spam_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train a naive Bayes filter, save it, and score every test message with the saved model.
 

@@ -7,6 +7,9 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
+
+from tessera.operators import text
 from tessera.plans import districts, films, jobs, mail, recommender
 
 
@@ -86,6 +89,51 @@ def test_naive_bayes_spam_job(spark, data_root, scratch):
     assert report.tp + report.fn + report.fp + report.tn == len(got) and report.accuracy > 0.9
 
 
+def ridge_hits(spark, tables_dir, corpus, l2) -> int:
+    """Spam found in five folds by Newton steps for the weights of the messages instead of those of the terms."""
+    train = [m for m in corpus if m.is_train]
+    row, normalized = {m.msg_id: i for i, m in enumerate(train)}, dict(mail.normalized_messages(spark, tables_dir).collect())
+    first, found = {}, 0
+    for m in train:
+        first[normalized[m.msg_id]] = min(first.get(normalized[m.msg_id], m.msg_id), m.msg_id)
+    fold = np.array([first[normalized[m.msg_id]] % 5 for m in train])
+    counts = [r for r in mail.hashed_term_counts(spark, tables_dir).collect() if r.msg_id in row]
+    column = {b: i for i, b in enumerate({r.bucket for r in counts})}
+    tf, spam = np.zeros((len(train), len(column))), np.array([m.label for m in train])
+    for r in counts:
+        tf[row[r.msg_id], column[r.bucket]] = r["count"]
+    for k in range(5):
+        own, n = fold == k, (fold != k).sum()
+        x = tf * np.log((n + 1) / ((tf[~own] > 0).sum(axis=0) + 1))
+        gram, a = x[~own] @ x[~own].T, np.zeros(n)
+        for _ in range(60):
+            p = 1 / (1 + np.exp(-np.clip(gram @ a, -500, 500)))
+            h = np.maximum(p * (1 - p), 1e-12)
+            step = np.linalg.solve(gram * h[:, None] / n + l2 * np.eye(n), (spam[~own] - p) / n - l2 * a)
+            a += step * min(1.0, 5 / max(np.abs(gram @ step).max(), 1e-12))
+        found += ((x[own] @ (x[~own].T @ a) > 0) & (spam[own] == 1)).sum()
+    return int(found)
+
+
+def test_spam_tuning_job(spark, data_root, scratch):
+    tables_dir = os.path.join(data_root, "odd")
+    rows = jobs.spam_tuning_job(spark, tables_dir, scratch, strengths=(0.01, 1.0)).collect()
+    corpus = mail.labelled_mail_corpus(spark, tables_dir).collect()
+    assert [r.l2 for r in rows] == [0.01, 1.0] and sum(r.is_best for r in rows) == 1
+    for r in rows:
+        assert r.tp + r.fn == sum(m.is_train and m.label == 1.0 for m in corpus)
+        assert r.fp + r.tn == sum(m.is_train and m.label == 0.0 for m in corpus)
+        assert abs(r.tp - ridge_hits(spark, tables_dir, corpus, r.l2)) <= 1  # a margin may be as good as 0
+    report = spark.read.parquet(os.path.join(scratch, "report")).first()
+    assert report.tp + report.fn + report.fp + report.tn == sum(not m.is_train for m in corpus)
+
+
+def test_equal_texts_share_a_fold(spark):
+    rows = [(7, "a"), (12, "b"), (3, "a"), (9, None), (6, None), (5, "")]
+    folds = text.text_folds(spark.createDataFrame(rows, "msg_id long, normalized string"))
+    assert {r.msg_id: r.fold for r in folds.collect()} == {7: 3, 12: 2, 3: 3, 9: 1, 6: 1, 5: 0}
+
+
 def test_digit_cluster_count_job(spark, data_root):
     rows = jobs.digit_cluster_count_job(spark, os.path.join(data_root, "odd"), range(2, 5), max_iter=20).collect()
     assert [r.k for r in rows] == [2, 3, 4] and len({r.n_rows for r in rows}) == 1 and rows[-1].cost < rows[0].cost
