@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 
 from tessera.operators import text
-from tessera.plans import districts, films, jobs, mail, recommender
+from tessera.plans import digits, districts, films, jobs, mail, recommender
 
 
 def test_spam_classifier_job(spark, data_root, scratch):
@@ -32,6 +32,14 @@ def test_digit_clustering_job(spark, data_root, scratch):
         os.path.join(scratch, "rejected_lines")
     ).count()
     assert sum(r.n_rows for r in rows) == n_valid
+    pixels = np.array([r.pixels for r in digits.digit_vectors(spark, tables_dir).collect()])
+    spread = pixels.std(axis=0, ddof=1)
+    scaled = lambda v: np.divide(v, spread, out=np.zeros_like(v), where=spread > 0)
+    centres = np.array([r.centroid for r in sorted(rows)])
+    nearest = np.array([((scaled(centres) - own) ** 2).sum(axis=1).argmin() for own in scaled(pixels)])
+    for k, row in enumerate(sorted(rows)):  # every centroid is the mean of its rows
+        assert (nearest == k).sum() == row.n_rows
+        np.testing.assert_allclose(row.centroid, pixels[nearest == k].mean(axis=0), atol=1e-6)
     lines = [ln for f in glob.glob(os.path.join(scratch, "centroids", "part-*")) for ln in open(f).read().splitlines()]
     assert len(lines) == len(rows) and all(len(ln.split(",")) == 784 for ln in lines)
 

@@ -158,3 +158,13 @@ def test_spam_score_auc(spark, data_root):
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     assert abs(rows["logistic"].auc - wins / (len(pos) * len(neg))) < 1e-9
     assert rows["svm"].auc > 0.5 and rows["logistic"].n_scored == len(scores)
+
+
+def test_lines_of_unknown_files_are_set_aside(spark, scratch):
+    # Made-up lines for the test.
+    rows = [(1, "spam_training.txt", "win"), (2, "drafts.txt", "hello"), (3, None, "x"), (4, "nospam_testing.txt", ""), (5, "SPAM_training.txt", "y")]
+    spark.createDataFrame(rows, "msg_id long, file_name string, body string").write.parquet(f"{scratch}/mail_lines.parquet")
+    corpus = P.labelled_mail_corpus(spark, scratch, f"{scratch}/unknown").collect()
+    assert sorted((r.msg_id, r.body, r.label, r.is_train) for r in corpus) == [(1, "win", 1.0, True), (4, "", 0.0, False)]
+    unknown = spark.read.parquet(f"{scratch}/unknown").orderBy("msg_id").collect()
+    assert [tuple(r) for r in unknown] == [rows[1], rows[2], rows[4]]
