@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bytehash import RangeHashes, packed, text_bytes, unpacked
-from tessera.llm.storage import written
+from tessera.llm.storage import NO_ID, written
 from tessera.llm.suffix_array import common_prefixes, eight_bytes, suffix_array
 from tessera.llm.tokenizing import slices
 from tessera.sources.tables import read_table
@@ -51,7 +51,7 @@ def store_packs(docs: DataFrame) -> DataFrame:
                 pa.array([len(data)], pa.int64()), pa.array([packed(data)], pa.binary()),
             ], names=["pack", "doc_ids", "offsets", "n_bytes", "data"])
 
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), "text")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     return written(docs.mapInArrow(pack, PACK), "packs")
 
 
@@ -197,7 +197,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``docs`` has (doc_id, text), read as UTF-8.  Returns ``doc_id``, ``n_bytes``, ``kept`` (the bytes
     that are left) and ``removed``, the maximal removed runs as (start, end).  Strings are judged on the
     input and never span documents.  Null texts count as empty; rows that share a ``doc_id`` don't
-    remove each other's bytes.
+    remove each other's bytes.  A row without a ``doc_id`` counts as before all others.
     """
     packs = store_packs(docs)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -235,7 +235,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     answers = answers.groupBy("pack").agg(F.collect_list(F.struct("contents", "counts", "smallest")).alias("answers"))
     return packs.join(answers, "pack", "left").mapInArrow(
         clean_packs, "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start:bigint,end:bigint>>"
-    )
+    ).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 SENT = pa.schema([

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from tessera.session import fresh_path
 
+NO_ID = -(2**63)  # stands for a missing doc_id where ids are kept in arrays
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new shared folder and read it back.

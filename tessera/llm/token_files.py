@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import NO_ID
 from tessera.llm.tokenizing import END_ID, encoder, slices, tokenizer_json
 from tessera.session import fresh_path
 from tessera.sources.tables import read_table
@@ -113,7 +114,7 @@ def write_token_files(docs: DataFrame, spec: str, path: str) -> None:
             before += row["n_ids"]
             yield pa.RecordBatch.from_pylist([row], BLOCK_ARROW)
 
-    ordered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), "text")
+    ordered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(code, BLOCK_SCHEMA).write.parquet(path)
 
@@ -125,7 +126,10 @@ BLOCK_ARROW = pa.schema([
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Decode token files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``."""
+    """Decode token files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``.
+
+    Rows written without a ``doc_id`` come first and have none here either.
+    """
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     # One row per file, so the running total over files is short however long the corpus.
     files = blocks.groupBy("file_no").agg(F.sum("n_ids").alias("n_file"))
@@ -144,7 +148,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     pa.array(lengths), pa.array([ids[e - n : e].tobytes() for e, n in zip(ends, lengths)], pa.binary()),
                 ], names=["doc_id", "start", "n_tokens", "ids"])
 
-    return blocks.join(files, "file_no").mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    decoded = blocks.join(files, "file_no").mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return decoded.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -191,6 +191,15 @@ def test_token_files_round_trip(spark, docs, rows, scratch):
         start += len(ids)
 
 
+def test_rows_without_an_id_come_first(spark, scratch):
+    text = "a passage of more than fifty bytes that stands in both documents"
+    docs = spark.createDataFrame([(4, f"{text}."), (None, text), (-3, "x")], "doc_id long, text string")
+    left = {r.doc_id: bytes(r.kept) for r in repeated_bytes.remove_repeats(docs).collect()}
+    assert left == {None: text.encode(), -3: b"x", 4: b"."}
+    token_files.write_token_files(docs, tokenizer_json("word_bpe_49k.json"), f"{scratch}/ids")
+    assert [r.doc_id for r in token_files.read_token_files(spark, f"{scratch}/ids").orderBy("start").collect()] == [None, -3, 4]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_agrees_with_the_library(name):
     spec, r = tokenizer_json(name), random.Random(2)
