@@ -82,6 +82,12 @@ def test_pair_support_gives_both_orders(spark):
     assert got == {(1, 2): 2, (2, 1): 2, (1, 3): 1, (3, 1): 1, (2, 3): 1, (3, 2): 1}
 
 
+def test_pairs_are_counted_where_they_are_made(spark):
+    seen = spark.createDataFrame([(f, u) for u in range(5) for f in range(u, 20)], "film_id long, user_id long")
+    plan = pair_support(seen)._jdf.queryExecution().executedPlan().toString()
+    assert -1 < plan.index("partial_count(1)") < plan.index("Exchange")
+
+
 def test_term_buckets_are_those_of_the_feature_stage(spark):
     terms = ["", "a", "free!", "naïve", "日本語", "x" * 100, "normalizedurl"]
     stage = HashingTF(numFeatures=262144)
