@@ -85,12 +85,8 @@ def tf_idf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.tf_idf(counts, idf, n_train)
 
 
-def _featurized(spark: SparkSession, tables_dir: str):
-    corpus = X.with_terms(_corpus(spark, tables_dir)).select("msg_id", "label", "is_train", "terms")
-    train = corpus.where("is_train")
-    features = X.fit_features(train)
-    featurized = features.transform(corpus).select("msg_id", "label", "is_train", "features")
-    return featurized
+def _featurized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.featurize(X.with_terms(_corpus(spark, tables_dir)).select("msg_id", "label", "is_train", "terms"))
 
 
 def _scores(spark: SparkSession, tables_dir: str, estimator) -> DataFrame:
