@@ -179,3 +179,8 @@ def test_features_leave_unused_buckets_out(spark):
     for r in X.featurize(messages).collect():
         assert r.features.size == 3  # "cash" is in every training message and weighs nothing
         assert sorted(v for v in r.features.toArray() if v) == sorted(v for v in whole[r.msg_id].toArray() if v)
+
+
+def test_spam_models_get_short_vectors(spark, data_root):
+    features = P._featurized(spark, os.path.join(data_root, "sf0.001"))
+    assert 0 < features.first().features.size < 262144 // 8
