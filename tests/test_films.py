@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
 from tessera.plans import films as P
@@ -133,3 +134,27 @@ def test_approx_genre_raters_within_five_percent(spark, data_root, folder):
     assert got.keys() == set(exact.index)
     for genre, n in exact.items():
         assert abs(got[genre] - n) <= 0.05 * n
+
+
+def test_best_pairs_of_every_film(spark, monkeypatch):
+    from collections import Counter
+    from itertools import permutations
+
+    from tessera.operators import ratings as R
+
+    rows = sorted({(u * f % 37 * 1_000_000_007, u) for u in range(60) for f in range(u % 9 + 1)})
+    by_user = {}
+    for film, user in rows:
+        by_user.setdefault(user, []).append(film)
+    support = Counter(pair for films in by_user.values() for pair in permutations(films, 2))
+    order = sorted(support, key=lambda p: (p[0], -support[p], p[1]))
+    want = [(*p, support[p]) for i, p in enumerate(order) if i < 3 or order[i - 3][0] != p[0]]
+    seen = spark.createDataFrame(rows, "film_id long, user_id long")
+    pairs = R.pair_support(seen, best=3)
+    assert pairs.count() < len(support)  # most pairs stay in the tasks that count them
+    found = R.similar_films(pairs, k=3).orderBy("film_id", "rank").collect()
+    assert [(r.film_id, r.similar_film_id, r.support) for r in found] == want
+    monkeypatch.setattr(R, "PAIRS_AT_ONCE", 5)
+    lists = [np.array(films) for films in by_user.values()]
+    ids, sizes = np.concatenate(lists), np.array([len(films) for films in lists])
+    assert [tuple(map(int, r)) for part in R.best_partners(ids, ids, sizes, sizes, 3) for r in zip(*part)] == want
