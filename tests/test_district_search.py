@@ -124,3 +124,14 @@ def test_hot_spots_without_differences(spark):
     got = sorted(tuple(r) for r in S.district_hot_spots(density, polygons).collect())
     assert got == [(0, 1, 0.0, None), (1, 1, 0.0, None), (2, 0, 0.0, None)]
     assert S.district_hot_spots(density.limit(0), polygons).count() == 0
+
+
+def test_nearest_search_settles_each_location_in_its_row(spark, monkeypatch):
+    polygons = squares(spark, [(0, 0, 4), (9, 0, 4), (18, 0, 4)])
+    points = spark.createDataFrame([(5.0, 1.0), (8.0, 1.0), (6.5, 2.0), (90.0, 0.0)], "x double, y double")
+    runs = S.edge_runs(polygons)
+    for most in (S.MAX_BROADCAST_EDGES, 0):
+        monkeypatch.setattr(S, "MAX_BROADCAST_EDGES", most)
+        near = S.nearest_within(points, runs, 10.0)
+        assert "Window" not in near._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, near.collect())) == [(5.0, 1.0, 1.0, 0), (6.5, 2.0, 2.5, 0), (8.0, 1.0, 1.0, 1)]
