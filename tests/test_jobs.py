@@ -146,3 +146,13 @@ def test_digit_cluster_count_job(spark, data_root):
     rows = jobs.digit_cluster_count_job(spark, os.path.join(data_root, "odd"), range(2, 5), max_iter=20).collect()
     assert [r.k for r in rows] == [2, 3, 4] and len({r.n_rows for r in rows}) == 1 and rows[-1].cost < rows[0].cost
     assert [r.k for r in rows if r.is_best] == [max(rows, key=lambda r: (r.silhouette, -r.k)).k]
+
+
+def test_tuning_spreads_few_bytes_over_all_partitions(spark, monkeypatch):
+    sizes, score = [], text.score
+    monkeypatch.setattr(text, "score", lambda model, rows: sizes.append(rows.rdd.getNumPartitions()) or score(model, rows))
+    rows = [(i, float(i % 2), ["free" if i % 2 else "lunch", str(i % 3)], i % 4 // 2) for i in range(40)]
+    messages = spark.createDataFrame(rows, "msg_id long, label double, terms array<string>, fold int").coalesce(1)
+    found = text.cross_validate(messages, [0.1, 1.0], max_iter=3).collect()
+    assert sorted(map(tuple, found)) == [(0.1, 20, 0, 0, 20), (1.0, 20, 0, 0, 20)]
+    assert sizes == [int(spark.conf.get("spark.sql.shuffle.partitions"))] * 4
