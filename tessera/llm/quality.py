@@ -90,42 +90,52 @@ def line_hash(line: Column) -> Column:
 
 
 def boilerplate(docs: DataFrame) -> DataFrame:
-    """Per distinct text of a source: its boilerplate lines and how many words they hold.
+    """``source, boilerplate``: the hashes of the boilerplate lines of every source that has any.
 
-    Returns (source, text_key, removed, n_removed_words) for texts that have
-    boilerplate lines; ``removed`` are line hashes.  Exact copies of a text count
-    once for a line, so that a text posted a thousand times is not mistaken for
-    boilerplate.  Texts that differ at all count each: a filled-in template can't be
-    told from an edited copy.
+    Exact copies of a text count once for a line, so that a text posted a thousand times is
+    not mistaken for boilerplate.  Texts that differ at all count each: a filled-in template
+    can't be told from an edited copy.  A source has at most 1 / ``LINE_SHARE`` times as many
+    boilerplate lines as a text of it has lines on average, however many texts there are.
     """
-    lines = F.transform(
-        F.filter(F.split("text", "\n"), lambda l: l.rlike(r"[^\x20\x09-\x0D]")),
-        lambda l: F.struct(line_hash(l).alias("line"), F.size(words(l)).alias("n")),
-    )
+    worded = F.filter(F.split("text", "\n"), lambda l: l.rlike(r"[^\x20\x09-\x0D]"))
     texts = written(
         docs.where(F.col("text").isNotNull())
-        .select(F.coalesce("source", F.lit("")).alias("source"), text_key().alias("text_key"), lines.alias("lines"))
+        .select(
+            F.coalesce("source", F.lit("")).alias("source"), text_key().alias("text_key"),
+            F.array_distinct(F.transform(worded, line_hash)).alias("lines"),
+        )
         .dropDuplicates(["source", "text_key"]),
         "lines",
     )
-    each = texts.select("source", "text_key", F.explode("lines").alias("l")).select("source", "text_key", "l.line", "l.n")
     # Every row is a text of its own, so its distinct lines can be counted without comparing texts.
-    spread = texts.select("source", F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("source", "line").agg(
+    spread = texts.select("source", F.explode("lines").alias("line")).groupBy("source", "line").agg(
         F.count("*").alias("n_documents")
     )
     sizes = texts.groupBy("source").agg(F.count("*").alias("n_source"))
     common = spread.where(F.col("n_documents") >= LINE_DOCUMENTS).join(sizes, "source").where(
         F.col("n_documents") > LINE_SHARE * F.col("n_source")
-    ).select("source", "line")
-    return each.join(common, ["source", "line"]).groupBy("source", "text_key").agg(
-        F.collect_set("line").alias("removed"), F.sum("n").alias("n_removed_words")
     )
+    return common.groupBy("source").agg(F.collect_list("line").alias("boilerplate"))
 
 
 def text_key() -> Column:
     return F.struct(F.xxhash64("text"), F.length("text")).cast("struct<h:bigint,n:int>")
 
 
+def lost_lines(text: Column, boilerplate: Column) -> Column:
+    """Struct ``removed, n_words``: which boilerplate a text has, and the words of those lines; null without any."""
+    def lost(lines: Column, hashes: Column, found: Column) -> Column:
+        gone = F.filter(lines, lambda l, i: F.array_contains(found, F.get(hashes, i)))
+        n_words = F.aggregate(gone, F.lit(0), lambda n, l: n + F.size(words(l)))
+        return F.when(F.size(found) > 0, F.struct(found.alias("removed"), n_words.alias("n_words")))
+
+    return F.when(boilerplate.isNotNull() & text.isNotNull(), _let(F.split(text, "\n"), lambda lines: _let(
+        F.transform(lines, line_hash), lambda hashes: _let(
+            F.array_intersect(hashes, boilerplate), lambda found: lost(lines, hashes, found)
+        )
+    )))
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """Add counts, ``base_failed``, ``removed`` (boilerplate line hashes) and ``kept`` to every row.
 
@@ -139,17 +149,13 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     # The other columns travel in one struct, where their names meet no others.
     others = F.struct(F.lit(0).alias("filler"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(kept) if c not in ("source", "text")])
     rows = docs.select(others.alias("others"), "source", "text")
-    # Written, so that the join has no aggregate on either side and can split a text with very many copies.
-    lost = written(boilerplate(rows), "boilerplate").select(
-        F.col("source").alias("lost_source"), F.col("text_key").alias("lost_key"), "removed", "n_removed_words"
-    )
-    counted = text_counts(rows).withColumns(
-        {"lost_source": F.coalesce("source", F.lit("")), "lost_key": text_key()}
-    )
+    # Written, so that the join knows how small the table is and sends it to the texts, not the texts over the network.
+    common = written(boilerplate(rows), "boilerplate").withColumnRenamed("source", "common_source")
+    marked = rows.join(common, F.coalesce("source", F.lit("")) == F.col("common_source"), "left")
+    counted = text_counts(marked.select("others", "source", "text", lost_lines(F.col("text"), F.col("boilerplate")).alias("lost")))
+    counted = counted.withColumns({"removed": F.col("lost.removed"), "n_removed_words": F.col("lost.n_words")})
     left = F.col("n_words") - F.coalesce("n_removed_words", F.lit(0))
-    judged = counted.join(lost, ["lost_source", "lost_key"], "left").withColumn(
-        "kept", ~F.col("base_failed") & (100 * left >= MIN_WORDS_LEFT_PERCENT * F.col("n_words"))
-    )
+    judged = counted.withColumn("kept", ~F.col("base_failed") & (100 * left >= MIN_WORDS_LEFT_PERCENT * F.col("n_words")))
     return judged.select(
         *[c if c in ("source", "text") else F.col(f"others.c{i}").alias(c) for i, c in enumerate(kept)], *added
     )

@@ -162,3 +162,10 @@ def test_template_lines_count_once_per_text(spark):
     assert all(len(judged[i].removed or []) == 9 for i in range(30))
     assert all(judged[i].kept == (i % 2 == 1) for i in range(30))  # 24 of 42 words are left, or 12 of 30
     assert all(judged[100 + i].kept and judged[100 + i].removed is None for i in range(100))
+
+
+def test_boilerplate_table_grows_with_sources_only(spark):
+    rows = [(i, f"s{i % 2}", f"the same line everywhere\n{chr(97 + i % 26)} {chr(97 + i // 26)} own") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = quality.boilerplate(docs).collect()
+    assert sorted((r.source, len(r.boilerplate)) for r in found) == [("s0", 1), ("s1", 1)]
