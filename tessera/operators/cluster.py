@@ -23,8 +23,8 @@ from tessera.functions.text import strip_space
 DIMENSIONS = 784
 SIDE = 28
 
-# A pixel field: an unsigned integer, maybe with leading zeros (checked <= 255 after the cast).
-_FIELD = r"\A0*[0-9]{1,3}\z"
+# A whole line of unsigned integers.  Possessive repeats keep matching iterative on long lines.
+_FIELDS = r"\A[0-9]++(?:,[0-9]++)*+\z"
 
 
 def split_pixel_lines(lines: DataFrame, dims: int = DIMENSIONS) -> tuple[DataFrame, DataFrame]:
@@ -33,15 +33,13 @@ def split_pixel_lines(lines: DataFrame, dims: int = DIMENSIONS) -> tuple[DataFra
     A line is valid when, trimmed of white space, it has exactly ``dims``
     comma-separated fields, each an unsigned integer from 0 to 255.
     """
-    fields = F.split(strip_space(F.col("line")), ",", -1)
-    staged = lines.select("row_no", "line", fields.alias("fields"))
-    ok = (F.size("fields") == dims) & F.forall(
-        "fields", lambda f: f.rlike(_FIELD) & (f.try_cast("int") <= 255)
-    )
-    checked = staged.select("row_no", "line", "fields", F.coalesce(ok, F.lit(False)).alias("ok"))
-    valid = checked.where("ok").select(
-        "row_no", F.transform("fields", lambda f: f.cast("double")).alias("pixels")
-    )
+    text = strip_space(F.col("line"))
+    pixels = F.when(text.rlike(_FIELDS), F.split(text, ",", -1).try_cast("array<double>"))
+    ok = (F.size("pixels") == dims) & (F.array_max("pixels") <= 255)
+    # Exploding an array of one keeps the filters below from parsing each line again.
+    parsed = lines.select("row_no", "line", F.explode(F.array(pixels)).alias("pixels"))
+    checked = parsed.select("*", F.coalesce(ok, F.lit(False)).alias("ok"))
+    valid = checked.where("ok").select("row_no", "pixels")
     return valid, checked.where(~F.col("ok")).select("row_no", "line")
 
 
@@ -102,11 +100,16 @@ def distinct_vectors_upto(standardized: DataFrame, k: int) -> int:
     return standardized.select(F.xxhash64("z").alias("h")).distinct().limit(k).count()
 
 
+def features(standardized: DataFrame) -> DataFrame:
+    """The vectors in ``features``, made from ``z`` unless they are there already."""
+    made = F.col("features") if "features" in standardized.columns else array_to_vector(F.col("z"))
+    return standardized.select(made.alias("features"))
+
+
 def fit_kmeans(standardized: DataFrame, k: int = 10, max_iter: int = 100, tol: float = 1e-4, seed: int = 42) -> KMeansModel:
     """k-means on the ``z`` column; with fewer than ``k`` distinct vectors, one cluster each."""
-    features = standardized.select(array_to_vector(F.col("z")).alias("features"))
     k_eff = max(1, min(k, distinct_vectors_upto(standardized, k)))
-    return kmeans(k_eff, max_iter, tol, seed).fit(features)
+    return kmeans(k_eff, max_iter, tol, seed).fit(features(standardized))
 
 
 def assign(model: KMeansModel, standardized: DataFrame) -> DataFrame:
@@ -121,10 +124,16 @@ def assign(model: KMeansModel, standardized: DataFrame) -> DataFrame:
 def clustering_quality(model: KMeansModel, standardized: DataFrame) -> tuple[int, float, float]:
     """Rows, summed squared distance to the nearest centroid, and mean silhouette.
 
-    The silhouette uses squared distances.  It needs only the sums of each cluster, no pairs of rows.
+    The silhouette uses squared distances.  Both need only a summary of each cluster, no pairs of rows:
+    a cluster's squared distances are those to its own mean, and that mean's to the centroid once per row.
     """
-    n_rows, cost = assign(model, standardized).agg(F.count("*"), F.sum(F.col("distance") * F.col("distance"))).first()
-    clustered = model.transform(standardized.select(array_to_vector(F.col("z")).alias("features")))
+    clustered = model.transform(features(standardized))
+    summary = Summarizer.metrics("count", "mean", "variance").summary(F.col("features")).alias("s")
+    n_rows, cost = 0, 0.0
+    for cluster, s in clustered.groupBy("cluster").agg(summary).collect():  # one row per cluster
+        spread = (s["count"] - 1) * s["variance"].toArray().sum() if s["count"] > 1 else 0.0
+        n_rows += s["count"]
+        cost += float(spread + s["count"] * ((s["mean"].toArray() - model.clusterCenters()[cluster]) ** 2).sum())
     evaluator = ClusteringEvaluator(predictionCol="cluster", featuresCol="features", distanceMeasure="squaredEuclidean")
     return n_rows, cost, float(evaluator.evaluate(clustered))
 

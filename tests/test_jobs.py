@@ -148,6 +148,16 @@ def test_digit_cluster_count_job(spark, data_root):
     assert [r.k for r in rows if r.is_best] == [max(rows, key=lambda r: (r.silhouette, -r.k)).k]
 
 
+def test_cluster_counts_make_the_vectors_once(spark, scratch, monkeypatch):
+    counted, count = [], jobs.C.distinct_vectors_upto
+    monkeypatch.setattr(jobs.C, "distinct_vectors_upto", lambda z, k: counted.append(k) or count(z, k))
+    lines = [(i, ",".join(str((i * j * j) % 256) for j in range(784))) for i in range(6)]
+    spark.createDataFrame([*lines, (6, lines[0][1])], "row_no long, line string").write.parquet(f"{scratch}/digit_lines.parquet")
+    rows = jobs.digit_cluster_count_job(spark, scratch, range(2, 9), max_iter=3).collect()
+    assert [(r.k, r.n_rows) for r in rows] == [(k, 7) for k in range(2, 7)] and abs(rows[-1].cost) < 1e-9
+    assert len(counted) == 1
+
+
 def test_tuning_spreads_few_bytes_over_all_partitions(spark, monkeypatch):
     sizes, score = [], text.score
     monkeypatch.setattr(text, "score", lambda model, rows: sizes.append(rows.rdd.getNumPartitions()) or score(model, rows))
